@@ -29,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT or v is pd.NA:
+        return None
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         v = v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
