@@ -79,3 +79,30 @@ def quantile_bin(row_number: Column, n: Column, bins: int = 5) -> Column:
     """
     raw = F.ceil(F.lit(float(bins)) * (row_number - 1) / (n - 1))
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
+
+
+def order_statistics(df: DataFrame, column: str, positions: list[int],
+                     num_partitions: int | None = None) -> DataFrame:
+    """Values at 0-based ``positions`` of ``column`` sorted ascending (nulls excluded).
+
+    Returns one row per requested position (``position``, ``value``). Only the
+    requested rows are picked out, so no task holds more than its range.
+    """
+    values = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+    tagged = _range_tagged(values, [F.col("_v").asc()], num_partitions)
+    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = _prefix(sizes, ["_size"])
+    ranked = tagged.join(F.broadcast(offsets), _PART).select(
+        (F.col("_off__size") + F.col(_LOCAL)).alias("position"), F.col("_v").alias("value"))
+    return ranked.filter(F.col("position").isin([int(p) for p in positions]))
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Median of the non-null values: the middle value, or the mean of the two middle values."""
+    n = df.filter(F.col(column).isNotNull()).count()
+    if n == 0:
+        return None
+    lo, hi = (n - 1) // 2, n // 2
+    rows = order_statistics(df, column, sorted({lo, hi})).collect()
+    vals = {r["position"]: float(r["value"]) for r in rows}
+    return (vals[lo] + vals[hi]) / 2.0
