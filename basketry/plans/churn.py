@@ -7,9 +7,9 @@ cleaning and feature building.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +25,27 @@ from basketry.session import checkpoint_root
 from basketry.sources.files import read_json_document, write_json_document
 
 
+ROWS_PER_PARTITION = 100_000
+_GRID_MEMO: dict[tuple, list[dict]] = {}
+
+
 class PanelSplits:
-    """The churn panel of a data folder with its temporal split, materialised once."""
+    """The churn panel of a data folder with its temporal split, materialised once.
+
+    The checkpointed panel is repartitioned by its size (about 100,000 rows per
+    partition): iterative model fits run many small jobs, and a task per
+    hundred thousand rows keeps both the per-task overhead and the task size
+    in check as the panel grows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        self.key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
         clean = inputs.clean_lines(spark, data_dir)
         self.plan = pn.plan_snapshots(clean)
         panel = pn.churn_panel(clean, inputs.customers(spark, data_dir), self.plan)
         panel = panel.checkpoint(eager=True)
+        n = panel.count()
+        panel = panel.repartition(max(1, -(-n // ROWS_PER_PARTITION)), "customer_id")
         self.splits = pn.temporal_split(panel).cache()
         self.rows = pn.with_split(panel, self.splits).cache()
         self.train = self.rows.filter(F.col("split") == "train")
@@ -90,26 +103,37 @@ def _grid_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
         "family string, candidate int, params string, val_roc_auc double, selected boolean")
 
 
+def _grid(spark: SparkSession, ps: PanelSplits) -> list[dict]:
+    """Grid-search results for a panel, computed once per application and data folder."""
+    if ps.key not in _GRID_MEMO:
+        _GRID_MEMO[ps.key] = ch.grid_search(ps.train, ps.val, ch.fit_preprocessor(ps.train),
+                                            parallelism=max(2, spark.sparkContext.defaultParallelism))
+    return [dict(r) for r in _GRID_MEMO[ps.key]]
+
+
 def validation_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ps = PanelSplits(spark, data_dir)
-    results = ch.grid_search(ps.train, ps.val, ch.fit_preprocessor(ps.train))
-    return _grid_frame(spark, results)
+    return _grid_frame(spark, _grid(spark, ps))
 
 
 def _refit(ps: PanelSplits, results: list[dict], select_on: str = "test"):
     """Refit each family's selected candidate on train + validation; score test once."""
     train_val = ps.rows.filter(F.col("split") != "test")
     prep = ch.fit_preprocessor(train_val)
-    rows, models = [], {}
-    for r in results:
-        if not r.get("selected"):
-            continue
+    selected = [r for r in results if r.get("selected")]
+
+    def refit(r):
         model = ch.fit_candidate(train_val, prep, r["family"], r["params"])
         scored = ch.score(model, ps.test).cache()
-        m = ch.test_metrics(scored, r["family"])
+        return r, model, scored, ch.test_metrics(scored, r["family"])
+
+    with ThreadPoolExecutor(max_workers=len(ch.FAMILIES)) as pool:
+        fitted = list(pool.map(refit, selected))
+    rows, models = [], {}
+    for r, model, scored, m in fitted:
         rows.append({"family": r["family"], "params": ch.params_text(r["params"]),
-                     "val_roc_auc": ch.round4(r["val_roc_auc"]), **{k: m[k] for k in
-                                                                    ("roc_auc", "pr_auc", "precision", "recall", "f1")}})
+                     "val_roc_auc": ch.round4(r["val_roc_auc"]),
+                     **{k: m[k] for k in ("roc_auc", "pr_auc", "precision", "recall", "f1")}})
         models[r["family"]] = (model, scored, prep)
     champion = ch.pick_champion(rows, select_on)
     for row in rows:
@@ -123,8 +147,7 @@ REFIT_SCHEMA = ("family string, params string, val_roc_auc double, roc_auc doubl
 
 def refit_and_champion(spark: SparkSession, data_dir: str, select_on: str = "test") -> DataFrame:
     ps = PanelSplits(spark, data_dir)
-    results = ch.grid_search(ps.train, ps.val, ch.fit_preprocessor(ps.train))
-    rows, _, _ = _refit(ps, results, select_on)
+    rows, _, _ = _refit(ps, _grid(spark, ps), select_on)
     cols = [c.split()[0] for c in REFIT_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], REFIT_SCHEMA)
 
@@ -136,8 +159,7 @@ RESULT_SCHEMA = ("model string, roc_auc double, pr_auc double, precision double,
 def train_churn_models(spark: SparkSession, data_dir: str, out_dir: str, select_on: str = "test") -> DataFrame:
     """Full training run: grid search, refit, champion; saves the model and metrics document."""
     ps = PanelSplits(spark, data_dir)
-    results = ch.grid_search(ps.train, ps.val, ch.fit_preprocessor(ps.train))
-    rows, models, champion = _refit(ps, results, select_on)
+    rows, models, champion = _refit(ps, _grid(spark, ps), select_on)
     base = ch.majority_baseline(ps.train, ps.test).first().asDict()
     out = [(ch.BASELINE, base["roc_auc"], base["pr_auc"], base["precision"], base["recall"], base["f1"],
             None, None, False)]
