@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.ranking import global_row_number, quantile_bin
 from basketry.schemas import FEATURE_COLUMNS
+from basketry.session import checkpoint_root
 
 CHURN_WINDOW_DAYS = 90
 RECENT_SPEND_DAYS = 30
@@ -110,7 +111,9 @@ def current_customer_features(clean: DataFrame, customers: DataFrame,
         raise ValueError("the clean line table is empty: no observation date")
     feats = customer_features_as_of(clean, customers, obs_date)
     feats = feats.withColumn("is_churned", (F.col("recency_days") > CHURN_WINDOW_DAYS).cast("int"))
-    return add_rfm_scores(feats)
+    # The three rankings each read the features; materialise them once.
+    checkpoint_root(feats.sparkSession)
+    return add_rfm_scores(feats.checkpoint(eager=True))
 
 
 def add_rfm_scores(features: DataFrame) -> DataFrame:

@@ -112,20 +112,25 @@ def rolling_snapshot_features(clean: DataFrame, customers: DataFrame, plan: Snap
         .groupBy("customer_id", "_k").agg(F.sum("line_revenue").alias("_spend30")))
 
     spine = customers.select("customer_id", "value_tier", "signup_date", "region",
-                             F.explode(F.sequence(F.lit(0), F.lit(plan.count - 1))).alias("_k"))
-    keys = ["customer_id", "_k"]
-    grid = (spine.join(per_bucket, keys, "left").join(new_orders, keys, "left")
-            .join(new_cats, keys, "left").join(recent, keys, "left"))
-    # Each customer has at most plan.count rows, so this window has no hot partition.
-    w = Window.partitionBy("customer_id").orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = grid.select(
-        "customer_id", "value_tier", "signup_date", "region", "_k", "_spend30",
-        F.sum("_new_orders").over(w).alias("_freq"), F.sum("_monetary").over(w).alias("_monetary"),
-        F.sum("_items").over(w).alias("_items"), F.min("_first").over(w).alias("_first"),
-        F.max("_last").over(w).alias("_last"), F.sum("_returns").over(w).alias("_returns"),
-        F.sum("_new_cats").over(w).alias("_ncat"),
+                             F.explode(F.sequence(F.lit(0), F.lit(plan.count - 1))).alias("_k"),
+                             F.lit(True).alias("_spine"))
+    # All inputs stacked, then one window per customer: a single shuffle on
+    # customer_id, and at most a few rows per customer and snapshot.
+    parts = [spine, per_bucket, new_orders, new_cats, recent]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    upto = Window.partitionBy("customer_id").orderBy("_k").rangeBetween(Window.unboundedPreceding, 0)
+    same = Window.partitionBy("customer_id").orderBy("_k").rangeBetween(0, 0)
+    running = stacked.select(
+        "customer_id", "value_tier", "signup_date", "region", "_k", "_spine",
+        F.sum("_spend30").over(same).alias("_spend30"),
+        F.sum("_new_orders").over(upto).alias("_freq"), F.sum("_monetary").over(upto).alias("_monetary"),
+        F.sum("_items").over(upto).alias("_items"), F.min("_first").over(upto).alias("_first"),
+        F.max("_last").over(upto).alias("_last"), F.sum("_returns").over(upto).alias("_returns"),
+        F.sum("_new_cats").over(upto).alias("_ncat"),
         plan.t0(F.col("_k")).alias("T0"),
-    ).filter(F.col("signup_date") <= F.col("T0"))
+    ).filter(F.col("_spine") & (F.col("signup_date") <= F.col("T0")))
     return finish_features(running, F.col("T0")).select(*FEATURE_COLUMNS, "T0")
 
 

@@ -39,7 +39,8 @@ class PanelSplits:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        self.key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
+                    inputs.source_version(spark, data_dir))
         clean = inputs.clean_lines(spark, data_dir)
         self.plan = pn.plan_snapshots(clean)
         panel = pn.churn_panel(clean, inputs.customers(spark, data_dir), self.plan)
@@ -53,6 +54,17 @@ class PanelSplits:
         self.test = self.rows.filter(F.col("split") == "test")
 
 
+_PANELS: dict[tuple, PanelSplits] = {}
+
+
+def panel_splits(spark: SparkSession, data_dir: str) -> PanelSplits:
+    """The materialised panel of a data folder, built once per application and source version."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), inputs.source_version(spark, data_dir))
+    if key not in _PANELS:
+        _PANELS[key] = PanelSplits(spark, data_dir)
+    return _PANELS[key]
+
+
 def run_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder for the saved champion and metrics document of a data folder's training run."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
@@ -60,22 +72,22 @@ def run_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def churn_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     prep = ch.fit_preprocessor(ps.train)
     return ch.preprocess(ps.rows, prep).select("customer_id", "T0", "split", "features")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ch.class_weights(PanelSplits(spark, data_dir).train)
+    return ch.class_weights(panel_splits(spark, data_dir).train)
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     return ch.majority_baseline(ps.train, ps.test)
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, family: str, params: dict) -> DataFrame:
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     prep = ch.fit_preprocessor(ps.train)
     model = ch.fit_candidate(ps.train, prep, family, params)
     return ch.scored_rows(model, ps.test)
@@ -112,7 +124,7 @@ def _grid(spark: SparkSession, ps: PanelSplits) -> list[dict]:
 
 
 def validation_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     return _grid_frame(spark, _grid(spark, ps))
 
 
@@ -146,7 +158,7 @@ REFIT_SCHEMA = ("family string, params string, val_roc_auc double, roc_auc doubl
 
 
 def refit_and_champion(spark: SparkSession, data_dir: str, select_on: str = "test") -> DataFrame:
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     rows, _, _ = _refit(ps, _grid(spark, ps), select_on)
     cols = [c.split()[0] for c in REFIT_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], REFIT_SCHEMA)
@@ -158,7 +170,7 @@ RESULT_SCHEMA = ("model string, roc_auc double, pr_auc double, precision double,
 
 def train_churn_models(spark: SparkSession, data_dir: str, out_dir: str, select_on: str = "test") -> DataFrame:
     """Full training run: grid search, refit, champion; saves the model and metrics document."""
-    ps = PanelSplits(spark, data_dir)
+    ps = panel_splits(spark, data_dir)
     rows, models, champion = _refit(ps, _grid(spark, ps), select_on)
     base = ch.majority_baseline(ps.train, ps.test).first().asDict()
     out = [(ch.BASELINE, base["roc_auc"], base["pr_auc"], base["precision"], base["recall"], base["f1"],

@@ -10,7 +10,7 @@ from basketry.plans import inputs
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited clean line table."""
-    return inputs.clean_lines(spark, data_dir)
+    return ops.clean_transactions(inputs.raw_lines(spark, data_dir))
 
 
 def write_clean_transactions(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:

@@ -21,7 +21,10 @@ def customer_features_as_of(spark: SparkSession, data_dir: str, obs_date: dt.dat
 
 
 def current_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.current_customer_features(inputs.clean_lines(spark, data_dir), inputs.customers(spark, data_dir))
+    """The current feature table, written once per application and source version."""
+    return inputs.materialised(
+        spark, "current-features", data_dir,
+        lambda: fe.current_customer_features(inputs.clean_lines(spark, data_dir), inputs.customers(spark, data_dir)))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,28 @@
-"""Shared inputs of the jobs: raw tables and the clean line table."""
+"""Shared inputs of the jobs: raw tables and the clean line table.
+
+The clean line table feeds most jobs, and a job usually reads it in several
+branches. Rebuilding it per branch would repeat the de-duplication shuffle of
+the whole export each time (Catalyst pushes different filters into each
+branch, so the shuffles cannot be shared). It is therefore written once per
+application and source version to the shared checkpoint folder and read back:
+later scans get column pruning and filter pushdown, and an executor loss
+re-reads files instead of recomputing the cleaning.
+"""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.cleaning import clean_transactions
+from basketry.session import scratch_path
 from basketry.sources.tables import read_customers, read_order_lines, read_products, table_path
 
+_MATERIALISED: dict[tuple, str] = {}
+SOURCES = ("order_lines", "customers", "products")
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_lines(spark, table_path(data_dir, "order_lines"))
@@ -20,6 +36,35 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_products(spark, table_path(data_dir, "products"))
 
 
+def source_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Sizes and modification times of the source tables, to tell versions apart."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in SOURCES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            stamp.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        stamp.append((name, summary.getLength(), summary.getFileCount(),
+                      fs.getFileStatus(path).getModificationTime()))
+    return tuple(stamp)
+
+
+def materialised(spark: SparkSession, name: str, data_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once per application, data folder and source version, then read back."""
+    key = (spark.sparkContext.applicationId, name, os.path.abspath(data_dir), source_version(spark, data_dir))
+    path = _MATERIALISED.get(key)
+    if path is None:
+        path = scratch_path(spark, name)
+        build().write.parquet(path)
+        _MATERIALISED[key] = path
+    return spark.read.parquet(path)
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean line table derived from the raw export of ``data_dir``."""
-    return clean_transactions(raw_lines(spark, data_dir))
+    return materialised(spark, "clean-lines", data_dir,
+                        lambda: clean_transactions(raw_lines(spark, data_dir)))
