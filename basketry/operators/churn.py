@@ -29,6 +29,7 @@ BASELINE = "baseline_majority_class"
 LABEL = "future_churn"
 MAX_TREE_DEPTH = 30  # Spark's limit; stands for "unlimited" depth
 MAX_LEVELS = 10000   # guard on the number of one-hot levels collected to the driver
+RF_NODE_MEMORY_MB = 2048  # memory for node statistics per pass when growing forests
 
 
 def candidate_grid() -> list[tuple[str, int, dict]]:
@@ -143,8 +144,11 @@ def make_estimator(family: str, params: dict, weight_sum: float | None, seed: in
                                   standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10)
     if family == "random_forest":
         depth = params["max_depth"] or MAX_TREE_DEPTH
+        # Larger node groups and cached node ids cut the number of passes over
+        # the data for deep trees; they do not change the trees grown.
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                      numTrees=params["n_estimators"], maxDepth=depth, seed=seed)
+                                      numTrees=params["n_estimators"], maxDepth=depth, seed=seed,
+                                      maxMemoryInMB=RF_NODE_MEMORY_MB, cacheNodeIds=True)
     if family == "gradient_boosting":
         return GBTClassifier(featuresCol="features", labelCol="label", maxIter=params["n_estimators"],
                              stepSize=params["learning_rate"], maxDepth=params["max_depth"], seed=seed)
@@ -204,23 +208,61 @@ def exact_auc(scored: DataFrame) -> float | None:
     return ev.roc_auc(eval_frame(scored)).first()["roc_auc"]
 
 
+def prefix_scores(model: PipelineModel, rows: DataFrame, n_trees: int) -> DataFrame:
+    """Scores of the boosting model made of the first ``n_trees`` trees of ``model``.
+
+    Spark boosting without subsampling is sequential and seeded, so a model
+    fitted with fewer rounds (same rate, depth and seed) is exactly this
+    prefix; its class-1 probability is ``1 / (1 + exp(-2·margin))``.
+    """
+    gbt = model.stages[-1]
+    out = PipelineModel(stages=model.stages[:-1]).transform(
+        rows.drop("features", "label", "weight", "prediction", "probability", "rawPrediction"))
+    weights = gbt.treeWeights[:n_trees]
+    for i, tree in enumerate(gbt.trees[:n_trees]):
+        out = tree.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
+    margin = F.lit(0.0)
+    for i, w in enumerate(weights):
+        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
+    p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+    return out.withColumn("score", p1).withColumn("prediction", (F.col("score") > 0.5).cast("int")) \
+        .drop(*[f"_t{i}" for i in range(n_trees)])
+
+
 def grid_search(train: DataFrame, val: DataFrame, prep: Preprocessor,
                 grid: list[tuple[str, int, dict]] | None = None, parallelism: int = 4) -> list[dict]:
     """Fit every candidate on ``train`` and score its exact ROC-AUC on ``val``.
 
+    Boosting candidates that differ only in the number of rounds share one
+    fit of the longest; the shorter ones are scored from its tree prefix.
     Returns one dict per candidate with ``selected`` set on each family's
     best (the earliest candidate on a tie).
     """
     grid = grid or candidate_grid()
+    longest: dict[tuple, int] = {}
+    for family, _, params in grid:
+        if family == "gradient_boosting":
+            key = (params["learning_rate"], params["max_depth"])
+            longest[key] = max(longest.get(key, 0), params["n_estimators"])
+    jobs = [g for g in grid if g[0] != "gradient_boosting"
+            or g[2]["n_estimators"] == longest[(g[2]["learning_rate"], g[2]["max_depth"])]]
 
     def run(item):
         family, idx, params = item
         model = fit_candidate(train, prep, family, params)
-        return {"family": family, "candidate": idx, "params": params,
-                "val_roc_auc": exact_auc(score(model, val))}
+        found = {(family, idx): exact_auc(score(model, val))}
+        if family == "gradient_boosting":
+            for fam2, idx2, p2 in grid:
+                if fam2 == family and idx2 != idx and p2["learning_rate"] == params["learning_rate"] \
+                        and p2["max_depth"] == params["max_depth"]:
+                    found[(fam2, idx2)] = exact_auc(prefix_scores(model, val, p2["n_estimators"]))
+        return found
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, grid))
+        aucs = {}
+        for found in pool.map(run, jobs):
+            aucs.update(found)
+    results = [{"family": f, "candidate": i, "params": p, "val_roc_auc": aucs[(f, i)]} for f, i, p in grid]
     for fam in FAMILIES:
         rows = [r for r in results if r["family"] == fam]
         if not rows:

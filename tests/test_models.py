@@ -118,3 +118,16 @@ def test_residual_model_beats_naive_on_weekly_series(spark):
     assert m.test_horizon_days == 60
     assert m.model_mae < m.naive_mae
     assert preds.filter("forecast < 0").count() == 0
+
+
+def test_boosting_prefix_scores_equal_a_shorter_fit(spark):
+    rows = _panel(spark, n=600, seed=3).cache()
+    train, val = rows.filter("split = 'train'"), rows.filter("split = 'validation'")
+    prep = ch.fit_preprocessor(train)
+    long = ch.fit_candidate(train, prep, "gradient_boosting", {"n_estimators": 12, "learning_rate": 0.1,
+                                                                "max_depth": 2})
+    short = ch.fit_candidate(train, prep, "gradient_boosting", {"n_estimators": 5, "learning_rate": 0.1,
+                                                                 "max_depth": 2})
+    a = ch.prefix_scores(long, val, 5).select("customer_id", "score").orderBy("customer_id").collect()
+    b = ch.score(short, val).select("customer_id", "score").orderBy("customer_id").collect()
+    assert all(abs(x.score - y.score) < 1e-12 for x, y in zip(a, b)) and len(a) == len(b)
