@@ -280,9 +280,9 @@ def round4(x: float | None) -> float | None:
     return math.copysign(math.floor(abs(x) * 10000 + 0.5) / 10000, x)
 
 
-def test_metrics(scored: DataFrame, model_name: str) -> dict:
-    row = ev.binary_metrics(eval_frame(scored), model_name).first().asDict()
-    return row
+def binary_metrics_row(scored: DataFrame, model_name: str) -> dict:
+    """The rounded metric row of a scored test set, as a dict."""
+    return ev.binary_metrics(eval_frame(scored), model_name).first().asDict()
 
 
 def pick_champion(rows: list[dict], select_on: str = "test") -> str:

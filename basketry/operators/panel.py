@@ -161,12 +161,15 @@ def panel_summary(panel: DataFrame) -> DataFrame:
         F.countDistinct("customer_id").alias("customers"), F.avg("future_churn").alias("churn_rate"))
 
 
-def temporal_split(panel: DataFrame, train_frac: float = 0.6, val_frac: float = 0.2) -> DataFrame:
+def temporal_split(panel: DataFrame, train_frac: float = 0.6, val_frac: float = 0.2,
+                   embargo_days: int = 0) -> DataFrame:
     """Assign each distinct T0 to train, validation or test in time order.
 
     Of n snapshots the first ``max(1, floor(0.6n))`` train, the next
     ``max(1, floor(0.2n))`` validate and the rest test. Fewer than three
-    snapshots is an error.
+    snapshots is an error. With ``embargo_days`` > 0, a train (validation)
+    snapshot less than that many days before the first validation (test)
+    snapshot is marked 'embargo' instead, so no label window crosses a split.
     """
     per_t0 = panel.groupBy("T0").agg(F.count(F.lit(1)).alias("rows"),
                                      F.sum("future_churn").cast("bigint").alias("positives"))
@@ -178,7 +181,15 @@ def temporal_split(panel: DataFrame, train_frac: float = 0.6, val_frac: float =
     # One row per snapshot: a single ordered window over it is small.
     rn = F.row_number().over(Window.orderBy("T0"))
     split = F.when(rn <= n_train, "train").when(rn <= n_train + n_val, "validation").otherwise("test")
-    return per_t0.select("T0", split.alias("split"), F.col("rows").cast("bigint"), "positives").orderBy("T0")
+    out = per_t0.select("T0", split.alias("split"), F.col("rows").cast("bigint"), "positives")
+    if embargo_days > 0:
+        firsts = out.groupBy().pivot("split", ["validation", "test"]).agg(F.min("T0"))
+        nxt = F.when(F.col("split") == "train", F.col("validation")) \
+            .when(F.col("split") == "validation", F.col("test"))
+        out = out.crossJoin(firsts).withColumn(
+            "split", F.when(F.datediff(nxt, F.col("T0")) < embargo_days, "embargo").otherwise(F.col("split"))
+        ).select("T0", "split", "rows", "positives")
+    return out.orderBy("T0")
 
 
 def with_split(panel: DataFrame, splits: DataFrame) -> DataFrame:

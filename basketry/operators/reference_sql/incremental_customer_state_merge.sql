@@ -10,5 +10,5 @@ agg AS (
     FROM d GROUP BY customer_id
 )
 SELECT a.*, e.last_exported_at
-FROM agg a JOIN (SELECT customer_id, max(exported_at) AS last_exported_at FROM order_lines GROUP BY customer_id) e
+FROM agg a JOIN (SELECT customer_id, max(exported_at) AT TIME ZONE 'UTC' AS last_exported_at FROM order_lines GROUP BY customer_id) e
   ON a.customer_id = e.customer_id

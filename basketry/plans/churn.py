@@ -22,7 +22,7 @@ from basketry.operators import panel as pn
 from basketry.plans import inputs
 from basketry.plans.customers import current_customer_features
 from basketry.session import checkpoint_root
-from basketry.sources.files import read_json_document, write_json_document
+from basketry.sources.files import path_exists, read_json_document, write_json_document
 
 
 ROWS_PER_PARTITION = 100_000
@@ -137,7 +137,7 @@ def _refit(ps: PanelSplits, results: list[dict], select_on: str = "test"):
     def refit(r):
         model = ch.fit_candidate(train_val, prep, r["family"], r["params"])
         scored = ch.score(model, ps.test).cache()
-        return r, model, scored, ch.test_metrics(scored, r["family"])
+        return r, model, scored, ch.binary_metrics_row(scored, r["family"])
 
     with ThreadPoolExecutor(max_workers=len(ch.FAMILIES)) as pool:
         fitted = list(pool.map(refit, selected))
@@ -207,23 +207,16 @@ def churn_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_churn_models(spark, data_dir, run_dir(spark, data_dir))
 
 
-def _ensure_trained(spark: SparkSession, data_dir: str) -> str:
+def ensure_trained(spark: SparkSession, data_dir: str) -> str:
     out_dir = run_dir(spark, data_dir)
-    if not _exists(spark, os.path.join(out_dir, "champion", "metadata")):
+    if not path_exists(spark, os.path.join(out_dir, "champion", "metadata")):
         train_churn_models(spark, data_dir, out_dir).collect()
     return out_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability of every current customer from the saved champion."""
-    model = PipelineModel.load(os.path.join(_ensure_trained(spark, data_dir), "champion"))
+    model = PipelineModel.load(os.path.join(ensure_trained(spark, data_dir), "champion"))
     current = current_customer_features(spark, data_dir)
     scored = ch.score(model, current.withColumn(ch.LABEL, F.lit(0)))
     return scored.select("customer_id", F.col("score").alias("churn_probability"),
@@ -231,7 +224,7 @@ def score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = _ensure_trained(spark, data_dir)
+    out_dir = ensure_trained(spark, data_dir)
     model = PipelineModel.load(os.path.join(out_dir, "champion"))
     info = spark.read.json(os.path.join(out_dir, "champion_info")).first()
     pairs = ch.feature_importance(model, info["features"].split(","), 12)

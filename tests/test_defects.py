@@ -41,13 +41,13 @@ def test_hot_group_of_copies_is_split(spark):
     numbered = dq.number_copies(df, chunk=256)
     hot = numbered.filter(F.col("customer_id") == "C1")
     assert hot.count() == 3000 and hot.select(dq.COPY).distinct().count() == 3000
-    flipped = dq.inject_sign_flips(df, frac=0.1, seed=4).filter((F.col("customer_id") == "C1") & (F.col("quantity") < 0))
+    flips = dq.inject_sign_flips(df, frac=0.1, seed=4)
+    flipped = flips.filter((F.col("customer_id") == "C1") & (F.col("quantity") < 0))
     assert abs(flipped.count() - 300) <= 4 * math.sqrt(300) + 5
 
 
 def test_rewrite_laws(spark, tiny_dir):
     raw = inputs.raw_lines(spark, tiny_dir)
-    keys = [c for c in raw.columns if c != "unit_price"]
     out = dq.inject_outliers(raw, frac=0.05, factor=75.0, seed=2)
     assert out.count() == raw.count()
     changed = out.exceptAll(raw)
@@ -60,7 +60,6 @@ def test_rewrite_laws(spark, tiny_dir):
     assert a == b
     nulls = dq.inject_nulls(raw, frac=0.05, seed=2)
     assert _rows(nulls.drop("region")) == _rows(raw.drop("region"))
-    del keys
 
 
 def test_shuffle_rows(spark, tiny_dir):

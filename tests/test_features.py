@@ -142,3 +142,10 @@ def test_temporal_split_counts(spark):
     parts = [r.split for r in split]
     assert parts == ["train"] * 6 + ["validation"] * 2 + ["test"] * 2
     assert sum(r.rows for r in split) == 50
+
+
+def test_temporal_split_embargo(spark):
+    rows = [(d("2024-01-01") + dt.timedelta(days=45 * i), i % 2) for i in range(10)]
+    panel = spark.createDataFrame(rows, "T0 date, future_churn int")
+    parts = [r.split for r in pn.temporal_split(panel, embargo_days=90).collect()]
+    assert parts == ["train"] * 5 + ["embargo", "validation", "embargo", "test", "test"]
