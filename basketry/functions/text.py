@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # character (tab, no-break space, ideographic space, ...) plus the ASCII
 # information separators 0x1C to 0x1F, which Python's str.strip also removes.
 _OUTER_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
-# A text split into alternating runs of letters and of other characters.
-_RUNS = r"(\p{L}+|[^\p{L}]+)"
+# A character after which a new run of letters starts: anything but a letter
+# or a space (spaces already start a word for initcap).
+_RUN_BREAK = r"([^\p{L} ])"
 
 
 def strip_unicode_space(col: Column) -> Column:
@@ -19,16 +20,16 @@ def strip_unicode_space(col: Column) -> Column:
 
 
 def title_case_runs(col: Column) -> Column:
-    """Title-case every run of letters: first letter upper, rest lower.
+    """Title-case every run of letters: first letter in title case, the rest lower.
 
-    Unlike ``initcap``, which only restarts after white space, a run restarts
-    after any non-letter, so ``E-READERS`` becomes ``E-Readers`` and
-    ``3d printing`` becomes ``3D Printing``. Null stays null.
+    ``initcap`` only starts a new word after a space, so a space is inserted
+    after every other non-letter, ``initcap`` is applied, and the inserted
+    spaces are removed again. ``E-READERS`` becomes ``E-Readers`` and
+    ``3d printing`` becomes ``3D Printing``. All three steps are native,
+    code-generated expressions. Null stays null.
     """
-    runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
-    titled = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.array_join(titled, "")
+    marked = F.regexp_replace(col, F.lit(_RUN_BREAK), F.lit("$1 "))
+    return F.regexp_replace(F.initcap(marked), F.lit(_RUN_BREAK + " "), F.lit("$1"))
 
 
 def standardize_text(col: Column) -> Column:
