@@ -220,3 +220,47 @@ def approx_monthly_active_customers(clean: DataFrame, lg_config_k: int = 14) ->
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_active_customers"),
         F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("approx_orders"),
     ).orderBy("month")
+
+
+def cohort_retention_curve(clean: DataFrame, customers: DataFrame, max_offset: int = 12) -> DataFrame:
+    """Retention of every signup cohort at each calendar-month offset 0..``max_offset``.
+
+    Long format: one row per (cohort_month, month_offset) for cohorts with at
+    least one customer; ``buyers`` counts distinct cohort customers with a
+    purchase exactly that many calendar months after signing up.
+    """
+    cust = customers.select("customer_id", "signup_date",
+                            F.date_format("signup_date", "yyyy-MM").alias("cohort_month"))
+    sizes = cust.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = purchases(clean).select("customer_id", F.trunc("order_date", "month").alias("_m")).distinct()
+    k = months_between_calendar(F.col("_m"), F.col("signup_date"))
+    active = (months.join(cust, "customer_id").select("customer_id", "cohort_month", k.alias("month_offset"))
+              .filter((F.col("month_offset") >= 0) & (F.col("month_offset") <= max_offset)).distinct()
+              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("buyers")))
+    offsets = sizes.select("cohort_month", "cohort_size",
+                           F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("month_offset"))
+    return offsets.join(active, ["cohort_month", "month_offset"], "left").select(
+        "cohort_month", F.col("month_offset").cast("int"), F.col("cohort_size").cast("bigint"),
+        F.coalesce(F.col("buyers"), F.lit(0)).cast("bigint").alias("buyers"),
+        (F.coalesce(F.col("buyers"), F.lit(0)) / F.col("cohort_size")).alias("retention"),
+    ).orderBy("cohort_month", "month_offset")
+
+
+def rfm_cross_check(sql_rfm: DataFrame, features: DataFrame) -> DataFrame:
+    """Compare SQL RFM components with the feature table for every purchasing customer.
+
+    ``status`` is 'match' when recency, frequency and monetary value (to 2
+    places) agree, 'mismatch' when one differs, and 'not_in_features' for a
+    purchaser that the feature table does not hold (no master record).
+    """
+    feats = features.select("customer_id", F.col("recency_days").alias("feature_recency_days"),
+                            F.col("frequency").alias("feature_frequency"),
+                            round_half_away(F.col("monetary"), 2).alias("feature_monetary"))
+    joined = sql_rfm.join(feats, "customer_id", "left")
+    same = ((F.col("recency_days") == F.col("feature_recency_days"))
+            & (F.col("frequency") == F.col("feature_frequency"))
+            & F.col("monetary").eqNullSafe(F.col("feature_monetary")))
+    status = (F.when(F.col("feature_frequency").isNull(), "not_in_features")
+              .when(same, "match").otherwise("mismatch"))
+    return joined.select("customer_id", "recency_days", "feature_recency_days", "frequency", "feature_frequency",
+                         "monetary", "feature_monetary", status.alias("status"))

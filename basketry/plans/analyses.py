@@ -56,3 +56,14 @@ def named_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     sql_tables.register_tables({"transactions": clean, "customers": inputs.customers(spark, data_dir)})
     results = sql_tables.named_queries(spark, sql_tables.NAMED_ANALYSES)
     return sql_tables.stack_results(results)
+
+
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.cohort_retention_curve(inputs.clean_lines(spark, data_dir), inputs.customers(spark, data_dir))
+
+
+def rfm_sql_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchasers' SQL RFM components beside the feature table's values, with a match status."""
+    from basketry.plans.customers import current_customer_features
+    clean = inputs.clean_lines(spark, data_dir)
+    return ops.rfm_cross_check(ops.rfm_raw_components(clean), current_customer_features(spark, data_dir))

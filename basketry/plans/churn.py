@@ -41,6 +41,7 @@ class PanelSplits:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
                     inputs.source_version(spark, data_dir))
+        checkpoint_root(spark)
         clean = inputs.clean_lines(spark, data_dir)
         self.plan = pn.plan_snapshots(clean)
         panel = pn.churn_panel(clean, inputs.customers(spark, data_dir), self.plan)
@@ -67,7 +68,8 @@ def panel_splits(spark: SparkSession, data_dir: str) -> PanelSplits:
 
 def run_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder for the saved champion and metrics document of a data folder's training run."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = repr((os.path.abspath(data_dir), inputs.source_version(spark, data_dir)))
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "churn-runs", tag)
 
 
