@@ -3,7 +3,9 @@
 A feature row uses only clean lines dated on or before its observation date.
 Aggregation runs in two levels: first per (customer, order), a key that spreads
 even the largest account over many tasks, then per customer, where Spark
-combines map-side so a hot account arrives as a few partial rows.
+combines map-side so a hot account arrives as a few partial rows. Money is
+summed as whole millionths (``money_units``), so features, and every model trained on
+them, come out identical on every run and partitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.numeric import from_money_units, money_units
 from basketry.operators.ranking import global_row_number, quantile_bin
 from basketry.schemas import FEATURE_COLUMNS
 from basketry.session import checkpoint_root
@@ -29,18 +32,19 @@ def finish_features(df: DataFrame, obs: Column) -> DataFrame:
     """Turn per-customer sums into the feature columns.
 
     Expects ``_freq, _monetary, _items, _first, _last, _returns, _spend30,
-    _ncat`` (nulls allowed) beside the customer columns. A customer without
+    _ncat`` (nulls allowed) beside the customer columns; ``_monetary`` and
+    ``_spend30`` are whole millionths (``money_units``). A customer without
     purchases gets zeros, recency from signup and null purchase dates; returns
     of such a customer are not counted.
     """
     frequency = F.coalesce(F.col("_freq"), F.lit(0)).cast("bigint")
     buyer = frequency > 0
-    monetary = F.when(buyer, F.coalesce(F.col("_monetary"), F.lit(0.0))).otherwise(F.lit(0.0))
+    monetary = F.when(buyer, F.coalesce(from_money_units("_monetary"), F.lit(0.0))).otherwise(F.lit(0.0))
     last = F.when(buyer, F.col("_last"))
     first = F.when(buyer, F.col("_first"))
     span = F.datediff(obs, first)
     n_returns = F.when(buyer, F.coalesce(F.col("_returns"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    spend30 = F.when(buyer, F.coalesce(F.col("_spend30"), F.lit(0.0))).otherwise(F.lit(0.0))
+    spend30 = F.when(buyer, F.coalesce(from_money_units("_spend30"), F.lit(0.0))).otherwise(F.lit(0.0))
     out = df.select(
         "customer_id", "value_tier", "signup_date", "region",
         last.alias("last_purchase"), first.alias("first_purchase"),
@@ -76,12 +80,12 @@ def _features_from_lines(lines: DataFrame, spine: DataFrame, obs: Column) -> Dat
     recent = (~ret) & (F.col("order_date") > F.date_sub(obs, RECENT_SPEND_DAYS))
     per_order = lines.groupBy("customer_id", "order_id").agg(
         F.max((~ret).cast("int")).alias("_has_purchase"),
-        F.sum(F.when(~ret, F.col("line_revenue"))).alias("_rev"),
+        F.sum(F.when(~ret, money_units("line_revenue"))).alias("_rev"),
         F.count(F.when(~ret, F.col("line_revenue"))).alias("_items"),
         F.min(F.when(~ret, F.col("order_date"))).alias("_first"),
         F.max(F.when(~ret, F.col("order_date"))).alias("_last"),
         F.count_if(ret).alias("_returns"),
-        F.sum(F.when(recent, F.col("line_revenue"))).alias("_spend30"),
+        F.sum(F.when(recent, money_units("line_revenue"))).alias("_spend30"),
     )
     per_customer = per_order.groupBy("customer_id").agg(
         F.sum("_has_purchase").alias("_freq"), F.sum("_rev").alias("_monetary"),

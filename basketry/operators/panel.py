@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.numeric import money_units
 from basketry.operators.features import RECENT_SPEND_DAYS, finish_features
 from basketry.schemas import FEATURE_COLUMNS
 
@@ -93,7 +94,7 @@ def rolling_snapshot_features(clean: DataFrame, customers: DataFrame, plan: Snap
                          k.alias("_k")).filter(F.col("_k") < plan.count)
 
     per_bucket = lines.groupBy("customer_id", "_k").agg(
-        F.sum(F.when(~ret, F.col("line_revenue"))).alias("_monetary"),
+        F.sum(F.when(~ret, money_units("line_revenue"))).alias("_monetary"),
         F.count(F.when(~ret, F.col("line_revenue"))).alias("_items"),
         F.min(F.when(~ret, F.col("order_date"))).alias("_first"),
         F.max(F.when(~ret, F.col("order_date"))).alias("_last"),
@@ -109,7 +110,7 @@ def rolling_snapshot_features(clean: DataFrame, customers: DataFrame, plan: Snap
     recent = (clean.filter(~ret).select(
         "customer_id", "line_revenue",
         F.explode(_snapshot_span(days, days + (RECENT_SPEND_DAYS - 1), plan)).alias("_k"))
-        .groupBy("customer_id", "_k").agg(F.sum("line_revenue").alias("_spend30")))
+        .groupBy("customer_id", "_k").agg(F.sum(money_units("line_revenue")).alias("_spend30")))
 
     spine = customers.select("customer_id", "value_tier", "signup_date", "region",
                              F.explode(F.sequence(F.lit(0), F.lit(plan.count - 1))).alias("_k"),

@@ -149,3 +149,19 @@ def test_temporal_split_embargo(spark):
     panel = spark.createDataFrame(rows, "T0 date, future_churn int")
     parts = [r.split for r in pn.temporal_split(panel, embargo_days=90).collect()]
     assert parts == ["train"] * 5 + ["embargo", "validation", "embargo", "test", "test"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, tiny_dir):
+    from basketry.operators import forecast as fc
+    from basketry.plans import inputs
+    clean = inputs.clean_lines(spark, tiny_dir)
+    custs = inputs.customers(spark, tiny_dir)
+    a_clean, b_clean = clean.repartition(2), clean.repartition(13, "order_id")
+    a = fe.current_customer_features(a_clean, custs).orderBy("customer_id").collect()
+    b = fe.current_customer_features(b_clean, custs.repartition(5)).orderBy("customer_id").collect()
+    assert a == b
+    plan = pn.plan_snapshots(clean)
+    pa = pn.churn_panel(a_clean, custs, plan).collect()
+    pb = pn.churn_panel(b_clean, custs, plan).collect()
+    assert pa == pb
+    assert fc.daily_revenue_series(a_clean).collect() == fc.daily_revenue_series(b_clean).collect()

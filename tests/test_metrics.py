@@ -110,3 +110,21 @@ def test_silhouette_blocks_match_single_block(spark):
         b = min(D[i, lab == k].mean() for k in set(lab) if k != lab[i])
         s.append((b - a) / max(a, b))
     assert math.isclose(one, float(np.mean(s)), rel_tol=1e-9)
+
+
+def test_sampled_silhouette_close_to_exact(spark):
+    rng = np.random.default_rng(8)
+    centres = np.array([[0, 0], [3, 0], [0, 3]], dtype=float)
+    lab = rng.integers(0, 3, 2400)
+    xy = centres[lab] + rng.normal(size=(2400, 2))
+    pdf = pd.DataFrame({"customer_id": [f"c{i:05d}" for i in range(2400)], "x": xy[:, 0], "y": xy[:, 1],
+                        "cluster": lab})
+    pts = spark.createDataFrame(pdf).cache()
+    exact = sg.silhouette(pts, cols=["x", "y"]).first().silhouette
+    same = sg.sampled_silhouette(pts, cap=5000, cols=["x", "y"]).first()
+    assert same.n_used == 2400 and abs(same.silhouette - exact) < 1e-12
+    est = sg.sampled_silhouette(pts, cap=800, cols=["x", "y"]).first()
+    assert est.n_points == 2400 and est.n_used < 2400
+    assert abs(est.silhouette - exact) < 0.03
+    again = sg.sampled_silhouette(pts, cap=800, cols=["x", "y"]).first()
+    assert again.silhouette == est.silhouette

@@ -131,3 +131,22 @@ def test_boosting_prefix_scores_equal_a_shorter_fit(spark):
     a = ch.prefix_scores(long, val, 5).select("customer_id", "score").orderBy("customer_id").collect()
     b = ch.score(short, val).select("customer_id", "score").orderBy("customer_id").collect()
     assert all(abs(x.score - y.score) < 1e-12 for x, y in zip(a, b)) and len(a) == len(b)
+
+
+def test_logistic_regression_reaches_the_stated_optimum(spark):
+    rows = _panel(spark, n=900, seed=9).cache()
+    train = rows.filter("split = 'train'")
+    prep = ch.fit_preprocessor(train)
+    C = 0.5
+    model = ch.fit_candidate(train, prep, "logistic_regression", {"C": C})
+    lr = model.stages[-1]
+    b, c = lr.coefficients.toArray(), lr.intercept
+    data = ch.with_weights(ch.preprocess(train, prep)).select("features", "weight", "future_churn").toPandas()
+    X = np.vstack(data["features"].to_numpy())
+    w = data["weight"].to_numpy()
+    y = data["future_churn"].to_numpy()
+    p = 1 / (1 + np.exp(-(X @ b + c)))
+    grad_b = C * (w * (p - y)) @ X + b
+    grad_c = C * np.sum(w * (p - y))
+    assert np.abs(grad_b).max() < 1e-3 * max(1.0, np.abs(b).max())
+    assert abs(grad_c) < 1e-3
