@@ -1,8 +1,8 @@
 """Churn model jobs over a data folder.
 
-The panel is built once per job and checkpointed to the shared checkpoint
-folder, so the many model fits read materialised rows instead of re-running
-cleaning and feature building.
+The panel is written once per application to the shared checkpoint folder,
+so the many model fits read materialised rows instead of re-running cleaning
+and feature building.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from basketry.operators import churn as ch
 from basketry.operators import metrics as ev
 from basketry.operators import panel as pn
 from basketry.plans import inputs
-from basketry.plans.customers import current_customer_features
+from basketry.plans.customers import current_customer_features, panel_table
 from basketry.session import checkpoint_root
 from basketry.sources.files import path_exists, read_json_document, write_json_document
 
@@ -42,10 +42,8 @@ class PanelSplits:
         self.key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
                     inputs.source_version(spark, data_dir))
         checkpoint_root(spark)
-        clean = inputs.clean_lines(spark, data_dir)
-        self.plan = pn.plan_snapshots(clean)
-        panel = pn.churn_panel(clean, inputs.customers(spark, data_dir), self.plan)
-        panel = panel.checkpoint(eager=True)
+        self.plan = pn.plan_snapshots(inputs.clean_lines(spark, data_dir))
+        panel = panel_table(spark, data_dir)
         n = panel.count()
         panel = panel.repartition(max(1, -(-n // ROWS_PER_PARTITION)), "customer_id")
         self.splits = pn.temporal_split(panel).cache()

@@ -50,14 +50,22 @@ def rolling_snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.rolling_snapshot_features(clean, inputs.customers(spark, data_dir), pn.plan_snapshots(clean))
 
 
+def panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn panel, written once per application and source version (rows unordered)."""
+    def build() -> DataFrame:
+        clean = inputs.clean_lines(spark, data_dir)
+        return pn.churn_panel(clean, inputs.customers(spark, data_dir), pn.plan_snapshots(clean))
+    return inputs.materialised(spark, "churn-panel", data_dir, build)
+
+
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = inputs.clean_lines(spark, data_dir)
-    return pn.churn_panel(clean, inputs.customers(spark, data_dir), pn.plan_snapshots(clean))
+    """The churn panel sorted by T0, then customer_id."""
+    return panel_table(spark, data_dir).orderBy("T0", "customer_id")
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pn.panel_summary(churn_panel(spark, data_dir))
+    return pn.panel_summary(panel_table(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pn.temporal_split(churn_panel(spark, data_dir))
+    return pn.temporal_split(panel_table(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import metrics as ev
-from basketry.plans.customers import churn_panel
+from basketry.plans.customers import panel_table
 
 STAND_IN_MODEL = "stand_in_recency"
 
@@ -23,7 +23,7 @@ def recency_stand_in(panel: DataFrame) -> DataFrame:
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recency_stand_in(churn_panel(spark, data_dir))
+    return recency_stand_in(panel_table(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
