@@ -46,7 +46,7 @@ def test_auc_null_without_both_classes(spark):
 
 
 def test_classification_report_golden(spark):
-    # Counts recovered from a published report: TN 11026, FP 5073, FN 605, TP 2302.
+    # A confusion matrix with known report figures: TN 11026, FP 5073, FN 605, TP 2302.
     rows = [(0, 0)] * 11026 + [(0, 1)] * 5073 + [(1, 0)] * 605 + [(1, 1)] * 2302
     df = spark.createDataFrame([(y, float(p), p) for y, p in rows], "label int, score double, prediction int")
     rep = {r.label: r for r in ev.classification_report(df).collect()}
