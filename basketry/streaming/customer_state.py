@@ -1,12 +1,20 @@
 """Incremental per-customer activity state, merged one export batch at a time.
 
-The state keeps the distinct order lines (eight line columns with the latest
-``exported_at`` of their copies) and per-customer aggregates. Merging is a set
-union followed by recomputing only the customers the batch touches, so merging
-a batch twice, or batches in any order, gives the same state. Each merge writes
-a new state version; progress markers name the merged batches, so a restart
-resumes after the last committed version without losing or double-counting a
-batch.
+State layout under one root folder:
+
+* ``lines/order_month=.../batch=...``: the distinct order lines (eight line
+  columns), appended once. A batch's lines are checked against the stored
+  lines of the order months it touches only (partition pruning), so a nightly
+  batch never scans the whole history.
+* ``orders/order_month=...``: per (customer, month, order) aggregates,
+  rewritten only for the months a batch touches.
+* ``customers-<v>``: one row per customer; a merge recomputes only the
+  customers in the batch from their order rows and keeps the rest.
+* ``_progress/v-<v>``: the merged batch keys, written after the state.
+
+Every step is a set union, a recomputation from the union, or a maximum, so
+merging a batch twice, or batches in any order, gives the same state. A batch
+replayed after a stop overwrites its own partitions instead of adding to them.
 """
 
 from __future__ import annotations
@@ -16,113 +24,134 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.numeric import from_money_units, money_units
 from basketry.schemas import LINE_COLUMNS
+from basketry.sources.files import path_exists
 
 STATE_COLUMNS = ["customer_id", "first_purchase", "last_purchase", "orders", "gross_revenue",
                  "return_lines", "last_exported_at"]
+MONTH, BATCH = "order_month", "batch"
+EMPTY_STATE = ("customer_id string, first_purchase date, last_purchase date, orders bigint, "
+               "gross_revenue double, return_lines bigint, last_exported_at timestamp")
 
 
 def batch_lines(batch: DataFrame) -> DataFrame:
-    """Distinct lines of a batch with the latest export time among their copies."""
-    return batch.groupBy(*LINE_COLUMNS).agg(F.max("exported_at").alias("last_exported_at"))
+    """Distinct lines of a batch with their order month."""
+    return batch.select(*LINE_COLUMNS).distinct().withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
 
 
-def customer_aggregates(lines: DataFrame) -> DataFrame:
-    """Per-customer state from distinct lines; purchases have quantity >= 0."""
+def order_aggregates(lines: DataFrame) -> DataFrame:
+    """Per (customer, order month, order) aggregates of distinct lines; purchases have quantity >= 0.
+
+    Revenue is kept in whole millionths so sums are exact in any order.
+    """
     buy = F.col("quantity") >= 0
-    per_order = lines.groupBy("customer_id", "order_id").agg(
-        F.max(buy.cast("int")).alias("_p"),
-        F.min(F.when(buy, F.col("order_date"))).alias("_first"),
-        F.max(F.when(buy, F.col("order_date"))).alias("_last"),
-        F.sum(F.when(buy, F.col("quantity") * F.col("unit_price"))).alias("_rev"),
-        F.count_if(~buy).alias("_ret"),
-        F.max("last_exported_at").alias("_exp"))
+    return lines.groupBy("customer_id", MONTH, "order_id").agg(
+        F.max(buy.cast("int")).alias("purchase"),
+        F.min(F.when(buy, F.col("order_date"))).alias("first_purchase"),
+        F.max(F.when(buy, F.col("order_date"))).alias("last_purchase"),
+        F.sum(F.when(buy, money_units(F.col("quantity") * F.col("unit_price")))).alias("revenue_units"),
+        F.count_if(~buy).cast("bigint").alias("return_lines"))
+
+
+def customer_rollup(orders: DataFrame) -> DataFrame:
+    """Customer rows from their order aggregates (without the export time).
+
+    An order counts once even if its lines fall in several months.
+    """
+    per_order = orders.groupBy("customer_id", "order_id").agg(
+        F.max("purchase").alias("purchase"), F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"), F.sum("revenue_units").alias("revenue_units"),
+        F.sum("return_lines").alias("return_lines"))
     return per_order.groupBy("customer_id").agg(
-        F.min("_first").alias("first_purchase"), F.max("_last").alias("last_purchase"),
-        F.sum("_p").cast("bigint").alias("orders"),
-        F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("gross_revenue"),
-        F.sum("_ret").cast("bigint").alias("return_lines"),
-        F.max("_exp").alias("last_exported_at"))
-
-
-def merge_batch(state_lines: DataFrame | None, state_customers: DataFrame | None,
-                batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (lines, customers) state after merging one batch of raw lines."""
-    incoming = batch_lines(batch)
-    if state_lines is None:
-        lines = incoming
-        return lines, customer_aggregates(lines)
-    lines = state_lines.unionByName(incoming).groupBy(*LINE_COLUMNS).agg(
-        F.max("last_exported_at").alias("last_exported_at"))
-    touched = incoming.select("customer_id").distinct()
-    recomputed = customer_aggregates(lines.join(touched, "customer_id", "left_semi"))
-    kept = state_customers.join(touched, "customer_id", "left_anti")
-    return lines, kept.unionByName(recomputed)
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+        F.sum("purchase").cast("bigint").alias("orders"),
+        F.coalesce(from_money_units(F.sum("revenue_units")), F.lit(0.0)).alias("gross_revenue"),
+        F.sum("return_lines").cast("bigint").alias("return_lines"))
+
+
+def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 class CustomerStateStore:
-    """Versioned state folders plus per-batch progress markers under ``root``."""
+    """The state folders of one incremental customer table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        self.lines = os.path.join(root, "lines")
+        self.orders = os.path.join(root, "orders")
 
     def committed_version(self) -> int:
-        fs, jvm = self._fs()
+        jvm = self.spark.sparkContext._jvm
         marker = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "_progress"))
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(marker):
             return -1
         names = [st.getPath().getName() for st in fs.listStatus(marker)]
-        versions = [int(n.split("-")[1]) for n in names if n.startswith("v-")]
-        return max(versions, default=-1)
+        return max((int(n.split("-")[1]) for n in names if n.startswith("v-")), default=-1)
 
     def merged_batches(self) -> set[str]:
         v = self.committed_version()
         if v < 0:
             return set()
-        done = self.spark.read.text(os.path.join(self.root, "_progress", f"v-{v}"))
-        return {r[0] for r in done.collect()}
+        return {r[0] for r in self.spark.read.text(os.path.join(self.root, "_progress", f"v-{v}")).collect()}
 
-    def load(self) -> tuple[DataFrame | None, DataFrame | None]:
+    def customers(self) -> DataFrame:
         v = self.committed_version()
         if v < 0:
-            return None, None
-        base = os.path.join(self.root, f"state-{v}")
-        return (self.spark.read.parquet(os.path.join(base, "lines")),
-                self.spark.read.parquet(os.path.join(base, "customers")))
-
-    def commit(self, lines: DataFrame, customers: DataFrame, batches: set[str]) -> None:
+            return self.spark.createDataFrame([], EMPTY_STATE)
+        return self.spark.read.parquet(os.path.join(self.root, f"customers-{v}"))
+
+    def merge(self, batch: DataFrame, key: str) -> None:
+        """Merge one batch of raw lines under batch key ``key`` and commit a new version."""
+        spark = self.spark
+        incoming = batch_lines(batch).cache()
+        months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+        if path_exists(spark, self.lines):
+            stored = spark.read.parquet(self.lines).filter(
+                F.col(MONTH).isin(months) & (F.col(BATCH) != key)).select(*LINE_COLUMNS)
+            cond = [incoming[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
+            cond_all = cond[0]
+            for c in cond[1:]:
+                cond_all = cond_all & c
+            new = incoming.join(stored, cond_all, "left_anti")
+        else:
+            new = incoming
+        _write_partitions(new.withColumn(BATCH, F.lit(key)), self.lines, [MONTH, BATCH])
+        touched_lines = spark.read.parquet(self.lines).filter(F.col(MONTH).isin(months))
+        _write_partitions(order_aggregates(touched_lines), self.orders, [MONTH])
+        touched = incoming.select("customer_id").distinct()
+        rolled = customer_rollup(spark.read.parquet(self.orders).join(touched, "customer_id", "left_semi"))
+        exported = batch.groupBy("customer_id").agg(F.max("exported_at").alias("_batch_exp"))
+        previous = self.customers()
+        prev_exp = previous.select("customer_id", F.col("last_exported_at").alias("_prev_exp"))
+        updated = (touched.join(rolled, "customer_id", "left").join(exported, "customer_id", "left")
+                   .join(prev_exp, "customer_id", "left")
+                   .withColumn("last_exported_at", F.greatest("_batch_exp", "_prev_exp"))
+                   .withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
+                   .withColumn("gross_revenue", F.coalesce("gross_revenue", F.lit(0.0)))
+                   .withColumn("return_lines", F.coalesce("return_lines", F.lit(0)).cast("bigint"))
+                   .select(*STATE_COLUMNS))
+        state = previous.join(touched, "customer_id", "left_anti").unionByName(updated)
         v = self.committed_version() + 1
-        base = os.path.join(self.root, f"state-{v}")
-        lines.write.mode("overwrite").parquet(os.path.join(base, "lines"))
-        customers.write.mode("overwrite").parquet(os.path.join(base, "customers"))
-        self.spark.createDataFrame([(b,) for b in sorted(batches)], "value string").coalesce(1) \
+        state.write.mode("overwrite").parquet(os.path.join(self.root, f"customers-{v}"))
+        done = self.merged_batches() | {key}
+        spark.createDataFrame([(b,) for b in sorted(done)], "value string").coalesce(1) \
             .write.mode("overwrite").text(os.path.join(self.root, "_progress", f"v-{v}"))
+        incoming.unpersist()
 
 
 def merge_exports(spark: SparkSession, raw: DataFrame, root: str, batch_key: F.Column) -> DataFrame:
-    """Merge the batches of ``raw`` (grouped by ``batch_key``) not yet merged; return the customer state.
+    """Merge the batches of ``raw`` (grouped by ``batch_key``) not merged yet; return the customer state.
 
-    Batches are merged in ascending key order. The merged set and state are
-    committed together, so a stop between merges loses nothing.
+    Batches are merged in ascending key order; each merge commits its own
+    version, so a stop between merges loses nothing.
     """
     store = CustomerStateStore(spark, root)
     keyed = raw.withColumn("_batch", batch_key.cast("string"))
     done = store.merged_batches()
     pending = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] not in done)
     for key in pending:
-        lines, customers = store.load()
-        batch = keyed.filter(F.col("_batch") == key).drop("_batch")
-        lines, customers = merge_batch(lines, customers, batch)
-        done = done | {key}
-        store.commit(lines, customers, done)
-    _, customers = store.load()
-    if customers is None:
-        return spark.createDataFrame([], "customer_id string, first_purchase date, last_purchase date, "
-                                         "orders bigint, gross_revenue double, return_lines bigint, "
-                                         "last_exported_at timestamp")
-    return customers.select(*STATE_COLUMNS)
+        store.merge(keyed.filter(F.col("_batch") == key).drop("_batch"), key)
+    return store.customers().select(*STATE_COLUMNS)

@@ -51,22 +51,20 @@ def test_dedup_and_daily_survive_restart(spark):
 
 def test_state_merge_is_idempotent_and_order_free(spark):
     rows = [_line(1, "A", "2024-01-01", 2, 5.0, "2024-01-02 01:00:00"),
-            _line(1, "A", "2024-01-01", 2, 5.0, "2024-03-02 01:00:00"),
+            _line(1, "A", "2024-01-01", 2, 5.0, "2024-03-02 01:00:00"),   # re-sent two months later
             _line(2, "A", "2024-02-01", -1, 5.0, "2024-02-02 01:00:00"),
             _line(3, "B", "2024-02-01", 1, None, "2024-02-02 01:00:00")]
     raw = spark.createDataFrame(rows, schemas.ORDER_LINES)
-    b1 = raw.filter(F.month("exported_at") == 1)
-    b2 = raw.filter(F.month("exported_at") == 2)
-    b3 = raw.filter(F.month("exported_at") == 3)
+    batches = {m: raw.filter(F.month("exported_at") == m) for m in (1, 2, 3)}
 
     def run(order):
-        lines = custs = None
-        for b in order:
-            lines, custs = cs.merge_batch(lines, custs, b)
-        return sorted(map(tuple, custs.collect()))
+        store = cs.CustomerStateStore(spark, tempfile.mkdtemp(prefix="state-order-"))
+        for m in order:
+            store.merge(batches[m], str(m))
+        return sorted(map(tuple, store.customers().select(*cs.STATE_COLUMNS).collect()))
 
-    forward = run([b1, b2, b3])
-    assert forward == run([b3, b1, b2]) == run([b1, b2, b2, b3, b1])
+    forward = run([1, 2, 3])
+    assert forward == run([3, 1, 2]) == run([1, 2, 2, 3, 1])
     state = {r[0]: r for r in forward}
     assert state["A"][3] == 1 and state["A"][4] == 10.0 and state["A"][5] == 1
     assert state["A"][6] == dt.datetime(2024, 3, 2, 1, 0)
