@@ -19,7 +19,10 @@ def test_reference_cleaning_case(spark):
     assert [r.is_return for r in clean] == [False, True, False, False]
     assert all(r.quantity >= 0 for r in clean)
     assert [r.line_revenue for r in clean] == [10.0, -50.0, 24.0, 99999.0]
-    report = cl.cleaning_report(raw).first()
+    report_df = cl.cleaning_report(raw)
+    assert [(f.name, f.dataType.simpleString()) for f in report_df.schema] == \
+        [(f.name, f.dataType.simpleString()) for f in cl.REPORT_SCHEMA]
+    report = report_df.first()
     assert (report.rows_in, report.rows_out, report.duplicates_removed) == (5, 4, 1)
     assert report.negative_quantity_rows_fixed == 1
     assert report.nulls_filled == {"region": 1}
@@ -83,3 +86,13 @@ def test_approx_fences_rank_error(spark, tiny_dir):
     outside = sum(1 for v in prices if v < approx.lower_fence or v > approx.upper_fence)
     assert approx.outliers_capped == outside
     assert approx.iqr == approx.q3 - approx.q1
+
+
+def test_split_orphans_writes_quarantine_and_keeps_matches(spark, tiny_dir, tmp_path):
+    from basketry.plans import inputs
+    raw = inputs.raw_lines(spark, tiny_dir)
+    custs, prods = inputs.customers(spark, tiny_dir), inputs.products(spark, tiny_dir)
+    kept = cl.split_orphans(raw, custs, prods, str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert kept.count() + quarantined.count() == raw.count()
+    assert kept.join(custs.select("customer_id"), "customer_id", "left_anti").count() == 0
