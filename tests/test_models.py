@@ -102,7 +102,7 @@ def test_pca_on_planted_axis(spark):
     pdf.insert(0, "customer_id", [f"c{i}" for i in range(200)])
     out = sg.pca_projection(spark.createDataFrame(pdf)).toPandas()
     assert out["evr1"].iloc[0] > 0.9
-    assert abs(np.corrcoef(out["pc1"], pdf["z_monetary"])[0, 1]) > 0.99
+    assert np.corrcoef(out["pc1"], pdf["z_monetary"])[0, 1] > 0.99  # largest loading made positive
 
 
 def test_residual_model_beats_naive_on_weekly_series(spark):
