@@ -1,0 +1,16 @@
+"""Joins of documents with smaller tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of short rows for broadcasting if it has at most ``rows``, so that long texts needn't be shuffled to join it.
+
+    Larger tables stay as they are and are joined by shuffling. The rows are counted, so pass a stored table.
+    """
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
