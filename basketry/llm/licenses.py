@@ -14,8 +14,8 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.llm.tables import read_texts
 from basketry.llm.words import NOT_ALNUM
-from basketry.sources.tables import table_path
 
 #: Phrases (as lower-case words) whose places are counted, with their labels.
 BASE_PHRASES = {
@@ -153,4 +153,4 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
-    return scan_licenses(spark.read.parquet(table_path(data_dir, "documents")))
+    return scan_licenses(read_texts(spark, data_dir, "documents"))

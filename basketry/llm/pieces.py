@@ -18,8 +18,8 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.llm.tables import read_texts
 from basketry.llm.words import mix
-from basketry.sources.tables import table_path
 
 WORD = re.compile(r" +[^ ]*|[^ ]+")
 CACHED_WORDS = 500_000
@@ -211,4 +211,4 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding."""
-    return encode_documents(spark.read.parquet(table_path(data_dir, "documents")), Pieces.load(default_model()))
+    return encode_documents(read_texts(spark, data_dir, "documents"), Pieces.load(default_model()))

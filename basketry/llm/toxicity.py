@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.joins import broadcast_if_small
+from basketry.llm.tables import broadcast_if_small, read_texts
 from basketry.llm.words import NOT_ALNUM, hash_words, text_chunks
-from basketry.sources.tables import table_path
 
 BUCKETS = 1 << 18
 DIMENSIONS, FILTERS, WIDTHS = 6, 4, (1, 2, 3)
@@ -227,8 +226,8 @@ def is_toxic(model: ToxicityModel) -> Column:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a fifth of them."""
-    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    documents = read_texts(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = train_toxicity(documents, spark.read.parquet(table_path(data_dir, "labels")), ~held_out)
+    model = train_toxicity(documents, read_texts(spark, data_dir, "labels"), ~held_out)
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.tables import read_texts
 from basketry.session import scratch_path
-from basketry.sources.tables import table_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -188,7 +188,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per page: its id, payload length and SHA-256, record type and, for a
     revisit, the page that holds the payload. A null page has an empty payload.
     """
-    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    pages = read_texts(spark, data_dir, "pages")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = mark_revisits(pages.select("page_id", "url", payload.alias("payload")), "page_id", "payload")
     path = scratch_path(spark, "archives")
