@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import table_path
 
 BROADCAST_ROWS = 1_000_000
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 
 
 def bound_batches(spark: SparkSession) -> None:
