@@ -4,9 +4,9 @@ Every text is compressed in rounds by the same rules: runs of one word get a
 name, then pairs of neighbouring symbols do. A name is a hash of what it stands
 for, so all tasks give equal passages equal names, and whether two neighbours
 pair up depends on them alone. Equal passages are therefore compressed alike but
-for a few words at their ends. A window of words can only occur twice if the
-symbol that stands for its interior does; those few windows are then compared
-in full.
+for a few words at their ends. Neighbouring windows of words that share an interior
+symbol form a range. Most ranges of a repeated passage are equal as a whole; only
+where a symbol occurs in different ranges are windows compared one by one.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, read_texts
-from basketry.llm.words import hash_words, mix, text_chunks, window_hashes
-from basketry.session import scratch_path
+from basketry.llm.tables import broadcast_if_small, read_texts, stored
+from basketry.llm.words import hash_words, mix, span_hashes, text_chunks
 
 WIDTH = 20
 ROUNDS = 2
@@ -68,42 +67,37 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()], list(columns))
 
 
-def _repeated(keys: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a key came up before in this array, and a salt: 0 for first comers, else any of ``spread``.
+def symbol_ranges(documents: DataFrame) -> DataFrame:
+    """All windows, as ranges (``low`` to ``high``, exclusive) that share the lowest-ranked ``symbol`` inside them.
 
-    Only first comers need to meet their like from other tasks, so a key that
-    fills a third of all rows doesn't fill one task.
+    ``whole`` is a hash of all words of a range. Windows that also start earlier in
+    the same batch of texts are ``later`` at once and get a symbol of their own. So
+    a passage that fills many documents reaches the shuffle once per batch.
     """
-    _, first = np.unique(keys, return_index=True)
-    again = np.ones(len(keys), bool)
-    again[first] = False
-    return again, np.where(again, spread + 1, 0)
-
-
-def symbol_ranges(documents: DataFrame) -> DataFrame:
-    """Ranges of windows (``low`` to ``high``, exclusive) by the lowest-ranked ``symbol`` inside them."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pa.compute.sort_indices(batch["doc_id"]))
             ids = batch["doc_id"].to_numpy()
             for first, last, data, offsets in text_chunks(batch["text"]):
                 hashes, words = hash_words(data, offsets)
                 if len(hashes) < WIDTH:
                     continue
                 owner = np.repeat(np.arange(last - first), np.diff(words))
-                symbols, length = name_symbols(hashes, owner)
-                inner = _lowest(np.repeat(symbols, length), WIDTH - 2 * MARGIN)[MARGIN:len(hashes) - WIDTH + 1 + MARGIN]
-                whole = owner[:len(inner)] == owner[WIDTH - 1:]
-                change = np.ones(len(inner), bool)
-                change[1:] = (inner[1:] != inner[:-1]) | (owner[1:len(inner)] != owner[:len(inner) - 1]) | (whole[1:] != whole[:-1])
-                low = np.flatnonzero(change)
-                high = np.append(low[1:], len(inner))
-                low, high = low[whole[low]], high[whole[low]]
-                known, times = np.unique(np.append(symbols, symbols[length > WIDTH]), return_counts=True)  # a long run repeats itself
-                many, (_, salt) = times[np.searchsorted(known, inner[low])] > 1, _repeated(inner[low], low)
-                base = words[owner[low]]
-                yield _batch(symbol=inner[low], salt=salt, many=many, doc_id=ids[first + owner[low]], low=low - base, high=high - base)
-
-    return documents.select("doc_id", "text").mapInArrow(find, "symbol long, salt long, many boolean, doc_id long, low long, high long")
+                symbols = _lowest(np.repeat(*name_symbols(hashes, owner)), WIDTH - 2 * MARGIN)[MARGIN:len(hashes) - WIDTH + 1 + MARGIN]
+                at = np.flatnonzero(owner[:len(symbols)] == owner[WIDTH - 1:])
+                if not len(at):
+                    continue
+                later = np.ones(len(at), bool)
+                later[np.unique(span_hashes(hashes, at, at + WIDTH), return_index=True)[1]] = False
+                symbols = np.where(later, np.uint64(0), symbols[at])
+                change = np.flatnonzero((np.diff(at) > 1) | (symbols[1:] != symbols[:-1]) | (later[1:] != later[:-1])) + 1
+                low, last_one = np.append(0, change), np.append(change, len(at)) - 1
+                symbols, later, low, high = symbols[low], later[low], at[low], at[last_one] + 1
+                base, doc = words[owner[low]], ids[first + owner[low]]
+                symbols = np.where(later, mix(mix(doc.astype(np.uint64)) + (low - base).astype(np.uint64)), symbols)
+                yield _batch(symbol=symbols, whole=span_hashes(hashes, low, high + WIDTH - 1), later=later, doc_id=doc, low=low - base, high=high - base)
+
+    return documents.select("doc_id", "text").mapInArrow(find, "symbol long, whole long, later boolean, doc_id long, low long, high long")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -111,33 +105,35 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     Returns ranges of them by ``doc_id``: ``low`` to ``high``, exclusive.
     """
-    group = Window.partitionBy("symbol", "salt")
-    found = symbol_ranges(documents).withColumn("n", F.count("*").over(group)).where("many or n > 1")
-    candidates = found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    place = F.struct("doc_id", "low")
+    same_symbol, same_words = Window.partitionBy("symbol"), Window.partitionBy("symbol", "whole")
+    judged = symbol_ranges(documents).withColumn("mixed", F.min("whole").over(same_symbol) != F.max("whole").over(same_symbol))
+    judged = judged.withColumn("later", F.col("later") | (place > F.min(place).over(same_words))).where("later or mixed")
+    judged = stored(judged.select("doc_id", "low", "high", "later"), "ranges")
+    unsure = stored(judged.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "unsure")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(pa.compute.sort_indices(batch["doc_id"]))
             ids, ranges = batch["doc_id"].to_numpy(), batch["ranges"]
             for first, last, data, offsets in text_chunks(batch["text"]):
                 hashes, words = hash_words(data, offsets)
                 some = ranges.slice(first, last - first)
                 base = np.repeat(words[:-1], some.value_lengths().to_numpy())
                 low, high = (some.flatten().field(k).to_numpy() + base for k in (0, 1))
-                marks = np.bincount(low, minlength=len(hashes) + 1) - np.bincount(high, minlength=len(hashes) + 1)
-                at = np.flatnonzero(np.cumsum(marks))
-                one, two = window_hashes(hashes, WIDTH)[at], window_hashes(mix(hashes), WIDTH, seed=1)[at]
+                at = np.repeat(low - np.append(0, np.cumsum(high - low)[:-1]), high - low) + np.arange((high - low).sum())
                 owner = np.searchsorted(words, at, "right") - 1
-                later, salt = _repeated(one, at)
-                yield _batch(one=one, two=two, salt=salt, later=later, doc_id=ids[first + owner], at=at - words[owner])
+                yield _batch(one=span_hashes(hashes, at, at + WIDTH), two=span_hashes(mix(hashes), at, at + WIDTH, seed=1),
+                             doc_id=ids[first + owner], low=at - words[owner])
 
-    windows = documents.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", "text", "ranges")
-    windows = windows.mapInArrow(compare, "one long, two long, salt long, later boolean, doc_id long, at long")
-    place = F.struct("doc_id", "at")
-    earliest = F.min(place).over(Window.partitionBy("one", "two", "salt"))
-    later = windows.withColumn("first", earliest).where(F.col("later") | (place > F.col("first"))).select("doc_id", "at")
-    island = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
-    return later.withColumn("island", island).groupBy("doc_id", "island").agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("island")
+    some = broadcast_if_small(unsure, rows=100_000)  # its rows hold long lists
+    windows = documents.select("doc_id", "text").join(some, "doc_id").select("doc_id", "text", "ranges")
+    windows = windows.mapInArrow(compare, "one long, two long, doc_id long, low long")
+    windows = windows.withColumn("first", F.min(place).over(Window.partitionBy("one", "two"))).where(place > F.col("first"))
+    later = judged.where("later").select("doc_id", "low", "high").union(windows.select("doc_id", "low", F.col("low") + 1))
+    before = Window.partitionBy("doc_id").orderBy("low", "high")
+    apart = F.col("low") > F.coalesce(F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    joined = later.withColumn("apart", apart.cast("int")).withColumn("island", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    return joined.groupBy("doc_id", "island").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("island")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -147,10 +143,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     doc_id and place. Windows are judged on the texts as they come. Kept words are
     joined by one space; a null text has none.
     """
-    path = scratch_path(documents.sparkSession, "repeats")
     ranges = repeated_windows(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
-    ranges.write.parquet(path)
-    joined = documents.select("doc_id", "text").join(broadcast_if_small(documents.sparkSession.read.parquet(path)), "doc_id", "left")
+    joined = documents.select("doc_id", "text").join(broadcast_if_small(stored(ranges, "repeats")), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

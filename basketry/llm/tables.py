@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
 BROADCAST_ROWS = 1_000_000
@@ -32,6 +33,13 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back, so that nothing before it runs again."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))

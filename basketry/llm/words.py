@@ -96,11 +96,9 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = S
     return mix((sums[ends] - sums[starts]) * inverse[starts]), words
 
 
-def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
-    """64-bit hash of every run of ``width`` consecutive word hashes."""
-    if len(hashes) < width:
-        return np.zeros(0, np.uint64)
-    powers, inverse = _powers(seed, 1 << len(hashes).bit_length())
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit hashes of spans of consecutive word hashes."""
+    powers, inverse = _powers(seed, 1 << (len(hashes) + 1).bit_length())
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers[:len(hashes)], out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * inverse[:len(hashes) - width + 1])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
