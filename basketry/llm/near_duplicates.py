@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, read_texts
+from basketry.llm.tables import broadcast_if_small, read_texts, stored
 from basketry.llm.words import hash_words, mix, text_chunks
-from basketry.session import scratch_path
 
 HASHES = 128
 TREES, DEPTH = 16, 16  # trees start at every eighth hash and go sixteen deep
@@ -74,45 +73,48 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest_neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of documents that stand close together in some tree and have likely similar sets; ``alike`` is their share of equal hashes."""
+def forest_neighbours(signed: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (``a`` < ``b``) of documents of different ``group`` that stand close together in some tree and are likely similar.
+
+    ``alike`` is their share of equal hashes. With ``nearest``, a tree gives each
+    document only the most alike of the neighbours before it.
+    """
     trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + 1, DEPTH).alias("path")) for t in range(TREES)))
-    sorted_rows = signed.select("doc_id", "signature", F.inline(trees))
+    sorted_rows = signed.select("doc_id", "group", "signature", F.inline(trees))
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = sorted_rows.repartitionByRange(parts, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, signs, paths = np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint8), np.zeros(0, np.int64)
+        ids, groups, signs, paths = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint8), np.zeros(0, np.int64)
         for batch in batches:
             if not len(batch):
                 continue
             old = len(ids)
             ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
+            groups = np.concatenate([groups, batch["group"].to_numpy()])
             signs = np.concatenate([signs, np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)])
             prefix = np.frombuffer(b"".join(p[:LEAST_PREFIX] for p in batch["path"].to_pylist()), ">u2").astype(np.int64)
             paths = np.concatenate([paths, batch["tree"].to_numpy().astype(np.int64) << 16 | prefix])
             found = []
             for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 at = np.arange(max(old, back), len(ids))
-                at = at[paths[at] == paths[at - back]]
+                at = at[(paths[at] == paths[at - back]) & (groups[at] != groups[at - back])]
                 alike = (signs[at] == signs[at - back]).mean(axis=1)
                 near = alike >= LIKELY
                 found.append((ids[at[near]], ids[at[near] - back], alike[near]))
             if found:
                 one, two, alike = (np.concatenate(c) for c in zip(*found))
+                if nearest:
+                    order = np.lexsort((two, -alike, one))
+                    order = order[np.append(True, np.diff(one[order]) != 0)[:len(order)]]
+                    one, two, alike = one[order], two[order], alike[order]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike)], ["a", "b", "alike"])
-            ids, signs, paths = ids[-NEIGHBOURS:], signs[-NEIGHBOURS:], paths[-NEIGHBOURS:]
+            ids, groups, signs, paths = (c[-NEIGHBOURS:] for c in (ids, groups, signs, paths))
 
-    pairs = sorted_rows.select("doc_id", "signature", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
+    pairs = sorted_rows.select("doc_id", "group", "signature", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of the links (``a``, ``b``).
 
@@ -121,15 +123,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a lost executor costs no more than the current one.
     """
     both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "next").distinct()
-    both = _stored(both, "links")
+    both = stored(both, "links")
     labels, moved = both.groupBy("node").agg(F.least("node", F.min("next")).alias("component")), True
-    labels = _stored(labels, "labels")
+    labels = stored(labels, "labels")
     while moved:
         around = both.join(labels.toDF("next", "near"), "next").groupBy("node").agg(F.min("near").alias("near"))
         lower = labels.join(around, "node").select("node", F.least("component", "near").alias("lower"), "component")
         jump = labels.toDF("lower", "jump")
         following = lower.join(jump, "lower").select("node", F.least("lower", "jump").alias("component"), (F.least("lower", "jump") < F.col("component")).alias("moved"))
-        following = _stored(following, "labels")
+        following = stored(following, "labels")
         moved = not following.where("moved").isEmpty()
         labels = following.select("node", "component")
     return labels
@@ -144,13 +146,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     null texts have no shingles and are linked with nothing. Documents with equal
     sets count as one while candidates are sought, so copies cost little.
     """
-    signed = _stored(signatures(documents, words), "signatures")
+    signed = stored(signatures(documents, words), "signatures")
     same = signed.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    same = _stored(same.select("n_shingles", "digest", "first.*"), "distinct")
-    pairs = _stored(forest_neighbours(same), "pairs")
-
-    needed = _stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-
+    same = stored(same.select("n_shingles", "digest", "first.*"), "distinct")
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
@@ -158,24 +156,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
                 sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), sets], ["doc_id", "shingles"])
 
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
-    sets = _stored(texts.mapInArrow(collect, "doc_id long, shingles array<long>"), "sets")
-
-    def linked(some: DataFrame) -> DataFrame:
-        checked = some.select("a", "b").join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
-        common = F.size(F.array_intersect("left", "right"))
-        sizes = F.size("left") + F.size("right")
-        return checked.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(f"100 * common >= {percent} * (sizes - common)")
-
-    # One check per document first. It joins most groups, and only pairs between the groups left need another.
-    first = pairs.groupBy("b").agg(F.min(F.struct(F.col("alike") < 0.9, F.when(F.col("alike") < 0.9, -F.col("alike")), "a")).alias("best"))
-    links = _stored(linked(first.select("best.a", "b")), "first-links")
-    groups = connected_components(links)
-    of = lambda side: groups.toDF(side, f"{side}_group")
-    rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    rest = rest.where("coalesce(a_group, a) != coalesce(b_group, b)")
-    links = links.select("a", "b").union(linked(rest).select("a", "b"))
-    groups = connected_components(links)
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        pairs = stored(pairs, "pairs")
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
+        texts = documents.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
+        sets = stored(texts.mapInArrow(collect, "doc_id long, shingles array<long>"), "sets")
+        checked = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
+        common, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+        return checked.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(f"100 * common >= {percent} * (sizes - common)").select("a", "b")
+
+    # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
+    near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True)
+    best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
+    links = stored(linked(best.select((-F.col("best.a")).alias("a"), "b")), "links")
+    grouped = same.join(connected_components(links).toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    more = linked(forest_neighbours(stored(grouped, "grouped"), nearest=False).select("a", "b"))
+    groups = connected_components(links.union(more))
 
     classes = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").select("n_shingles", "digest", F.coalesce("group", "doc_id").alias("group"))
     found = signed.select("doc_id", "n_shingles", "digest").join(classes, ["n_shingles", "digest"], "left")
