@@ -26,21 +26,21 @@ MONEY_SCALE = 1_000_000
 
 
 def money_units(col: Column | str) -> Column:
-    """A money amount as a whole number of millionths (64-bit), for exact sums."""
+    """A money amount as a whole number of millionths, for exact sums. Decimals leave room for sums of any table."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * F.lit(float(MONEY_SCALE))).cast("long")
+    return F.round(c * F.lit(float(MONEY_SCALE))).cast("decimal(20,0)")
 
 
 def from_money_units(col: Column | str) -> Column:
     """Millionths back to a money amount (double)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c / F.lit(float(MONEY_SCALE))
+    return c.cast("double") / F.lit(float(MONEY_SCALE))
 
 
 def money_sum(col: Column | str) -> Column:
     """Sum of money amounts that does not depend on the order of addition.
 
-    Each amount is rounded to millionths and summed as a 64-bit integer, so
+    Each amount is rounded to millionths and summed as a decimal, so
     the result is the same under any partitioning (a double sum can differ
     in its last bits between runs). Nulls are ignored; all-null gives null.
     """

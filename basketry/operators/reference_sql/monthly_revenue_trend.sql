@@ -1,13 +1,16 @@
-, monthly AS (
-    SELECT order_year_month AS month, sum(line_revenue) AS revenue,
-           count(DISTINCT order_id)::BIGINT AS orders,
-           count(DISTINCT customer_id)::BIGINT AS active_customers
-    FROM purchase_lines GROUP BY order_year_month
+, per_order AS (
+    SELECT order_year_month, order_id, customer_id, sum(line_revenue) AS amount FROM purchase_lines GROUP BY ALL
 ),
-lagged AS (SELECT *, lag(revenue) OVER (ORDER BY month) AS prev FROM monthly)
+months AS (
+    SELECT row_number() OVER (ORDER BY order_year_month) AS nr, order_year_month AS month, sum(amount) AS revenue,
+           count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS active_customers
+    FROM per_order GROUP BY order_year_month
+),
+compared AS (
+    SELECT m.*, 100.0 * (m.revenue - b.revenue) / nullif(b.revenue, 0) AS growth
+    FROM months m LEFT JOIN months b ON b.nr = m.nr - 1
+)
 SELECT month, revenue, orders, active_customers,
-       sign(revenue / orders) * floor(abs(revenue / orders) * 100 + 0.5) / 100 AS avg_order_value,
-       CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE
-           sign(100.0 * (revenue - prev) / prev) * floor(abs(100.0 * (revenue - prev) / prev) * 100 + 0.5) / 100
-       END AS mom_growth_pct
-FROM lagged ORDER BY month
+       sign(revenue) * floor(abs(revenue / orders) * 100 + 0.5) / 100 AS avg_order_value,
+       sign(growth) * floor(abs(growth) * 100 + 0.5) / 100 AS mom_growth_pct
+FROM compared ORDER BY month

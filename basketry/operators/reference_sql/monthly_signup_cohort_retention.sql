@@ -1,15 +1,11 @@
-, cohort AS (SELECT customer_id, signup_date, strftime(signup_date, '%Y-%m') AS cohort_month FROM customers),
-sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM cohort GROUP BY cohort_month),
-k AS (
-    SELECT p.customer_id, c.cohort_month,
-           (year(p.order_date) - year(c.signup_date)) * 12 + (month(p.order_date) - month(c.signup_date)) AS k
-    FROM purchase_lines p JOIN cohort c ON p.customer_id = c.customer_id
+, buyers AS (
+    SELECT c.customer_id, c.signup_date, count(p.order_id) > 0 AS bought,
+           list_distinct(list(datediff('month', c.signup_date, p.order_date))) AS months_after
+    FROM customers c LEFT JOIN purchase_lines p USING (customer_id)
+    GROUP BY c.customer_id, c.signup_date
 )
-SELECT k.cohort_month, s.cohort_size,
-       count(DISTINCT CASE WHEN k = 1 THEN customer_id END) / s.cohort_size AS retention_m1,
-       count(DISTINCT CASE WHEN k = 3 THEN customer_id END) / s.cohort_size AS retention_m3,
-       count(DISTINCT CASE WHEN k = 6 THEN customer_id END) / s.cohort_size AS retention_m6
-FROM k JOIN sizes s ON k.cohort_month = s.cohort_month
-GROUP BY k.cohort_month, s.cohort_size
-ORDER BY k.cohort_month
-LIMIT 18
+SELECT strftime(signup_date, '%Y-%m') AS cohort_month, count(*) AS cohort_size,
+       avg(list_contains(months_after, 1)::INT) AS retention_m1,
+       avg(list_contains(months_after, 3)::INT) AS retention_m3,
+       avg(list_contains(months_after, 6)::INT) AS retention_m6
+FROM buyers GROUP BY ALL HAVING bool_or(bought) ORDER BY cohort_month LIMIT 18

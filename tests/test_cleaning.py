@@ -4,30 +4,21 @@ from basketry.operators import cleaning as cl
 from builders import raw_lines
 
 
-def test_reference_cleaning_case(spark):
+def test_cleaning_and_its_report(spark):
+    repeated = (21, "K4", "2023-05-02", "G9", "Garden", 4, 2.5, "West")
     raw = raw_lines(spark, [
-        (1, "C1", "2024-01-01", "P1", "Books", 1, 10.0, "North"),
-        (1, "C1", "2024-01-01", "P1", "Books", 1, 10.0, "North"),
-        (2, "C1", "2024-01-02", "P2", " ELECTRONICS ", -2, 25.0, None),
-        (3, "C2", "2024-01-03", "P3", "Toys", 3, 8.0, "South"),
-        (4, "C2", "2024-01-04", "P1", "Books", 1, 99999.0, "South"),
+        repeated, repeated, repeated,
+        (22, "K5", "2023-05-03", "M1", "  musIC", -3, 12.0, None),
+        (23, "K5", "2023-05-04", "G9", "garden  ", 2, 3.0, "East"),
     ])
-    clean = cl.clean_transactions(raw).orderBy("order_id").collect()
-    assert len(clean) == 4
-    assert [r.category for r in clean] == ["Books", "Electronics", "Toys", "Books"]
-    assert [r.region for r in clean] == ["North", "Unknown", "South", "South"]
-    assert [r.is_return for r in clean] == [False, True, False, False]
-    assert all(r.quantity >= 0 for r in clean)
-    assert [r.line_revenue for r in clean] == [10.0, -50.0, 24.0, 99999.0]
-    report_df = cl.cleaning_report(raw)
-    assert [(f.name, f.dataType.simpleString()) for f in report_df.schema] == \
-        [(f.name, f.dataType.simpleString()) for f in cl.REPORT_SCHEMA]
-    report = report_df.first()
-    assert (report.rows_in, report.rows_out, report.duplicates_removed) == (5, 4, 1)
-    assert report.negative_quantity_rows_fixed == 1
-    assert report.nulls_filled == {"region": 1}
-    assert report.outliers_capped == 0
-    assert abs(report.pct_removed - 20.0) < 1e-9
+    clean = [(r.category, r.region, r.is_return, r.quantity, r.line_revenue)
+             for r in cl.clean_transactions(raw).orderBy("order_id").collect()]
+    assert clean == [("Garden", "West", False, 4, 10.0), ("Music", "Unknown", True, 3, -36.0), ("Garden", "East", False, 2, 6.0)]
+    report = cl.cleaning_report(raw)
+    assert report.schema.simpleString() == cl.REPORT_SCHEMA.simpleString()
+    found = report.first()
+    assert (found.rows_in, found.rows_out, found.duplicates_removed, found.pct_removed) == (5, 3, 2, 40.0)
+    assert (found.negative_quantity_rows_fixed, found.nulls_filled, found.outliers_capped) == (1, {"region": 1}, 0)
 
 
 def test_capping_case(spark):

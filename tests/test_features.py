@@ -6,28 +6,25 @@ from basketry.operators import features as fe
 from basketry.operators import panel as pn
 from builders import clean_lines, customers, d
 
-F2_LINES = [
-    (1, "C1", "2024-01-01", "P1", "Books", 1, 10.0, "North", False),
-    (2, "C1", "2024-03-01", "P2", "Toys", 2, 5.0, "North", False),
-    (3, "C2", "2024-01-15", "P1", "Books", 1, 20.0, "South", False),
-    (4, "C3", "2024-01-01", "P1", "Books", 1, 15.0, "East", False),
-]
-F2_CUSTOMERS = [("C1", "high_value", "2023-12-01", "North"), ("C2", "mid_value", "2023-12-01", "South"),
-                ("C3", "low_value", "2023-12-01", "East")]
-
-
-def test_reference_feature_case(spark):
-    cur = {r.customer_id: r for r in fe.current_customer_features(
-        clean_lines(spark, F2_LINES), customers(spark, F2_CUSTOMERS)).collect()}
-    c1, c2, c3 = cur["C1"], cur["C2"], cur["C3"]
-    assert (c1.frequency, c1.monetary, c1.avg_basket_value, c1.n_categories, c1.n_line_items) == (2, 20.0, 10.0, 2, 2)
-    assert (c1.recency_days, c2.recency_days, c3.recency_days) == (0, 46, 60)
-    assert (c1.tenure_days, c1.purchase_span_days, c2.purchase_span_days) == (60, 60, 46)
-    assert abs(c2.purchase_rate - 30 / 46) < 1e-12 and c1.purchase_rate == 1.0 and c3.purchase_rate == 0.5
-    assert (c1.spend_last_30d, c1.spend_trend_ratio, c2.spend_trend_ratio) == (10.0, 1.0, 0.0)
-    assert [cur[c].is_churned for c in ("C1", "C2", "C3")] == [0, 0, 0]
-    assert [(cur[c].R_score, cur[c].F_score, cur[c].M_score, cur[c].RFM_score) for c in ("C1", "C2", "C3")] == [
-        (5, 5, 3, 13), (3, 1, 5, 9), (1, 3, 1, 5)]
+def test_current_features_by_hand(spark):
+    lines = [
+        (11, "K1", "2023-03-02", "G9", "Garden", 3, 4.0, "West", False),
+        (12, "K1", "2023-06-10", "M1", "Music", 1, 30.0, "West", False),
+        (12, "K1", "2023-06-10", "G9", "Garden", 2, 1.5, "West", False),
+        (13, "K2", "2023-04-11", "M1", "Music", 2, 7.0, "East", False),
+        (14, "K3", "2023-02-10", "B2", "Books", 1, 99.0, "East", False),
+    ]
+    accounts = [(k, "regular", "2022-10-05", "West") for k in ("K1", "K2", "K3")]
+    found = fe.current_customer_features(clean_lines(spark, lines), customers(spark, accounts))
+    first, second, third = found.orderBy("customer_id").collect()
+    assert (first.frequency, first.monetary, first.avg_basket_value, first.n_categories, first.n_line_items) == (2, 45.0, 22.5, 2, 3)
+    assert [r.recency_days for r in (first, second, third)] == [0, 60, 120]
+    assert [(r.tenure_days, r.purchase_span_days) for r in (first, second, third)] == [(100, 100), (0, 60), (0, 120)]
+    assert [round(r.purchase_rate, 9) for r in (first, second, third)] == [0.6, 0.5, 0.25]
+    assert (first.spend_last_30d, second.spend_last_30d) == (33.0, 0.0)
+    assert abs(first.spend_trend_ratio - 33 / 13.5) < 1e-9
+    assert [r.is_churned for r in (first, second, third)] == [0, 0, 1]
+    assert [(r.R_score, r.F_score, r.M_score, r.RFM_score) for r in (first, second, third)] == [(5, 5, 3, 13), (3, 1, 1, 5), (1, 3, 5, 9)]
 
 
 def test_quintile_bins_of_seven(spark):
@@ -59,19 +56,18 @@ def test_non_buyers_and_edges(spark):
     assert rows["R"].region is None
 
 
-F3_LINES = [(i + 1, "C1", day, "P1", "Books", 1, 10.0, "North", False)
-            for i, day in enumerate(["2024-01-01", "2024-02-01", "2024-03-01", "2024-07-15", "2025-01-01"])]
+GAPS = [(n, "K7", day, "M1", "Music", 2, 6.5, "West", False)
+        for n, day in enumerate(["2022-03-05", "2022-04-10", "2022-06-20", "2022-11-02", "2023-03-20"])]
 
 
-def test_leakage_case(spark):
-    lines = clean_lines(spark, F3_LINES)
-    custs = customers(spark, [("C1", "mid_value", "2023-12-01", "North")])
-    r = fe.customer_features_as_of(lines, custs, "2024-03-15").first()
-    assert (r.frequency, r.recency_days) == (3, 14)
-    plan = pn.plan_snapshots(lines)
-    panel = pn.churn_panel(lines, custs, plan).collect()
+def test_snapshots_see_only_the_past(spark):
+    lines, accounts = clean_lines(spark, GAPS), customers(spark, [("K7", "regular", "2021-12-24", "West")])
+    seen = fe.customer_features_as_of(lines, accounts, "2022-05-01").first()
+    assert (seen.frequency, seen.recency_days, seen.monetary) == (2, 21, 26.0)
+    panel = pn.churn_panel(lines, accounts, pn.plan_snapshots(lines)).orderBy("T0").collect()
+    # On 2022-10-16 the last purchase is 118 days old, so the account isn't active.
     assert [(p.T0, p.frequency, p.recency_days, p.future_churn) for p in panel] == [
-        (d("2024-08-13"), 4, 29, 1), (d("2024-09-27"), 4, 74, 1)]
+        (d("2022-09-01"), 3, 73, 0), (d("2022-11-30"), 4, 28, 1)]
 
 
 def test_label_edges(spark):
@@ -90,7 +86,7 @@ def test_label_edges(spark):
 
 
 def test_snapshot_range_error(spark):
-    lines = clean_lines(spark, F3_LINES[:2])
+    lines = clean_lines(spark, GAPS[:2])
     try:
         pn.plan_snapshots(lines)
     except ValueError as exc:
@@ -127,11 +123,11 @@ def _close(a, b):
 
 
 def test_later_lines_do_not_change_a_snapshot(spark):
-    lines = clean_lines(spark, F3_LINES)
-    custs = customers(spark, [("C1", "mid_value", "2023-12-01", "North")])
-    before = fe.customer_features_as_of(lines, custs, "2024-03-15").collect()
-    extra = clean_lines(spark, F3_LINES + [(7, "C1", "2024-03-16", "P9", "Toys", 5, 99.0, "N", False)])
-    after = fe.customer_features_as_of(extra, custs, "2024-03-15").collect()
+    lines = clean_lines(spark, GAPS)
+    custs = customers(spark, [("K7", "regular", "2021-12-24", "West")])
+    before = fe.customer_features_as_of(lines, custs, "2022-07-01").collect()
+    extra = clean_lines(spark, GAPS + [(7, "K7", "2022-07-02", "B2", "Books", 5, 99.0, "East", False)])
+    after = fe.customer_features_as_of(extra, custs, "2022-07-01").collect()
     assert before == after
 
 
@@ -165,3 +161,8 @@ def test_results_do_not_depend_on_partitioning(spark, tiny_dir):
     pb = pn.churn_panel(b_clean, custs, plan).collect()
     assert pa == pb
     assert fc.daily_revenue_series(a_clean).collect() == fc.daily_revenue_series(b_clean).collect()
+
+
+def test_spend_beyond_64_bit_units(spark):
+    lines = clean_lines(spark, [(n, "K1", "2023-01-01", "P", "Books", 1000, 5e9, "West", False) for n in range(4)])
+    assert fe.current_customer_features(lines, customers(spark, [("K1", "t", "2022-01-01", "West")])).first().monetary == 2e13
