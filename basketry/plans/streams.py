@@ -7,7 +7,6 @@ folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
@@ -29,7 +28,6 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_customer_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export batches, grouped by calendar quarter of export, into the customer state."""
+    """Merge every nightly export into the customer state."""
     raw = spark.read.schema(ex.ORDER_LINES).parquet(table_path(data_dir, "order_lines"))
-    quarter = F.date_format(F.date_trunc("quarter", "exported_at"), "yyyy-MM")
-    return cs.merge_exports(spark, raw, scratch_path(spark, "customer-state"), quarter)
+    return cs.merge_exports(spark, raw, scratch_path(spark, "customer-state"))

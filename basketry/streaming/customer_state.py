@@ -103,8 +103,9 @@ class CustomerStateStore:
             return self.spark.createDataFrame([], EMPTY_STATE)
         return self.spark.read.parquet(os.path.join(self.root, f"customers-{v}"))
 
-    def merge(self, batch: DataFrame, key: str) -> None:
-        """Merge one batch of raw lines under batch key ``key`` and commit a new version."""
+    def merge(self, batch: DataFrame, keys: list[str]) -> None:
+        """Merge the raw lines of some exports, record each of their ``keys`` and commit a new version."""
+        key = keys[0]
         spark = self.spark
         incoming = batch_lines(batch).cache()
         months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
@@ -136,22 +137,24 @@ class CustomerStateStore:
         state = previous.join(touched, "customer_id", "left_anti").unionByName(updated)
         v = self.committed_version() + 1
         state.write.mode("overwrite").parquet(os.path.join(self.root, f"customers-{v}"))
-        done = self.merged_batches() | {key}
+        done = self.merged_batches() | set(keys)
         spark.createDataFrame([(b,) for b in sorted(done)], "value string").coalesce(1) \
             .write.mode("overwrite").text(os.path.join(self.root, "_progress", f"v-{v}"))
         incoming.unpersist()
 
 
-def merge_exports(spark: SparkSession, raw: DataFrame, root: str, batch_key: F.Column) -> DataFrame:
-    """Merge the batches of ``raw`` (grouped by ``batch_key``) not merged yet; return the customer state.
+def merge_exports(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Merge the exports in ``raw`` that aren't in the state yet; return the customer state.
 
-    Batches are merged in ascending key order; each merge commits its own
-    version, so a stop between merges loses nothing.
+    An export is told by its ``exported_at``. All pending exports are merged in
+    one pass and recorded one by one, so a later call finds exactly those that
+    came since. A stop before the commit loses nothing: the next call repeats it.
     """
     store = CustomerStateStore(spark, root)
-    keyed = raw.withColumn("_batch", batch_key.cast("string"))
-    done = store.merged_batches()
-    pending = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] not in done)
-    for key in pending:
-        store.merge(keyed.filter(F.col("_batch") == key).drop("_batch"), key)
+    keyed = raw.withColumn("_export", F.date_format("exported_at", "yyyy-MM-dd'T'HHmmss.SSSSSS"))
+    done = spark.createDataFrame([(key,) for key in store.merged_batches()], "_export string")
+    pending = keyed.join(done, "_export", "left_anti")
+    keys = sorted(r[0] for r in pending.select("_export").distinct().collect())
+    if keys:
+        store.merge(pending.drop("_export"), keys)
     return store.customers().select(*STATE_COLUMNS)

@@ -60,7 +60,7 @@ def test_state_merge_is_idempotent_and_order_free(spark):
     def run(order):
         store = cs.CustomerStateStore(spark, tempfile.mkdtemp(prefix="state-order-"))
         for m in order:
-            store.merge(batches[m], str(m))
+            store.merge(batches[m], [str(m)])
         return sorted(map(tuple, store.customers().select(*cs.STATE_COLUMNS).collect()))
 
     forward = run([1, 2, 3])
@@ -71,13 +71,12 @@ def test_state_merge_is_idempotent_and_order_free(spark):
     assert state["B"][3] == 1 and state["B"][4] == 0.0
 
 
-def test_state_store_resumes(spark):
-    rows = [_line(i, "A", "2024-01-01", 1, 1.0, f"2024-0{1 + i % 3}-02 01:00:00") for i in range(6)]
-    raw = spark.createDataFrame(rows, schemas.ORDER_LINES)
+def test_state_takes_every_export_once(spark):
+    nights = ["2024-01-02 01:00:00", "2024-01-03 01:00:00", "2024-02-20 01:00:00"]  # all in one quarter
+    raw = spark.createDataFrame([_line(i, "A", "2024-01-01", 1, 1.0, nights[i % 3]) for i in range(6)], schemas.ORDER_LINES)
     root = tempfile.mkdtemp(prefix="state-test-")
-    key = F.date_format("exported_at", "yyyy-MM")
-    first = cs.merge_exports(spark, raw.filter(F.month("exported_at") < 3), root, key).collect()
+    first = cs.merge_exports(spark, raw.filter(F.month("exported_at") == 1), root).collect()
     assert first[0].orders == 4
-    final = cs.merge_exports(spark, raw, root, key).collect()
-    assert final[0].orders == 6
-    assert cs.CustomerStateStore(spark, root).merged_batches() == {"2024-01", "2024-02", "2024-03"}
+    final = cs.merge_exports(spark, raw, root).collect()
+    assert final == cs.merge_exports(spark, raw, root).collect() and final[0].orders == 6
+    assert len(cs.CustomerStateStore(spark, root).merged_batches()) == 3
