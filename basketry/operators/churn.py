@@ -28,7 +28,7 @@ FAMILIES = ("logistic_regression", "random_forest", "gradient_boosting")
 BASELINE = "baseline_majority_class"
 LABEL = "future_churn"
 MAX_TREE_DEPTH = 30  # Spark's limit; stands for "unlimited" depth
-MAX_LEVELS = 10000   # guard on the number of one-hot levels collected to the driver
+ROWS_PER_PARTITION = 50_000
 RF_NODE_MEMORY_MB = 2048  # memory for node statistics per pass when growing forests
 
 
@@ -101,10 +101,7 @@ def fit_preprocessor(train: DataFrame) -> Preprocessor:
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in CHURN_NUMERIC_FEATURES]).first()
     levels = {}
     for c in CHURN_CATEGORICAL_FEATURES:
-        distinct = train.select(c).distinct()
-        if distinct.count() > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels; too many to one-hot encode")
-        vals = [r[0] for r in distinct.collect()]
+        vals = [r[0] for r in train.select(c).distinct().collect()]
         levels[c] = sorted(v for v in vals if v is not None) + ([None] if None in vals else [])
     return Preprocessor(
         means={c: float(stats[f"m_{c}"] or 0.0) for c in CHURN_NUMERIC_FEATURES},
@@ -155,6 +152,12 @@ def make_estimator(family: str, params: dict, weight_sum: float | None, seed: in
     raise ValueError(f"unknown model family {family!r}")
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions and order, however they are stored; tree fits sample rows by position."""
+    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(parts, "customer_id").sortWithinPartitions("customer_id", "T0")
+
+
 def fit_candidate(train: DataFrame, prep: Preprocessor, family: str, params: dict) -> PipelineModel:
     """Fit preprocessing plus one candidate on ``train`` (weights for LR and RF only)."""
     rows = train.withColumn("label", F.col(LABEL).cast("double"))
@@ -162,6 +165,8 @@ def fit_candidate(train: DataFrame, prep: Preprocessor, family: str, params: dic
     if family in ("logistic_regression", "random_forest"):
         rows = with_weights(rows)
         weight_sum = float(rows.agg(F.sum("weight")).first()[0])
+    if family != "logistic_regression":
+        rows = in_fixed_order(rows)
     est = make_estimator(family, params, weight_sum)
     return Pipeline(stages=[*prep.stages(), est]).fit(rows)
 

@@ -21,6 +21,7 @@ from basketry.operators import metrics as ev
 from basketry.operators import panel as pn
 from basketry.plans import inputs
 from basketry.plans.customers import current_customer_features, panel_table
+from basketry.plans.segments import customer_segments
 from basketry.session import checkpoint_root
 from basketry.sources.files import path_exists, read_json_document, write_json_document
 
@@ -180,7 +181,7 @@ def train_churn_models(spark: SparkSession, data_dir: str, out_dir: str, select_
                     r["val_roc_auc"], r["params"], r["is_champion"]))
     model, scored, prep = models[champion]
     model.write().overwrite().save(os.path.join(out_dir, "champion"))
-    spark.createDataFrame([(champion, ",".join(prep.feature_names()))], "family string, features string") \
+    spark.createDataFrame([(champion, prep.feature_names())], "family string, features array<string>") \
         .coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "champion_info"))
     sizes = {r["split"]: r["n"] for r in ps.rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     test_t0 = ps.splits.filter(F.col("split") == "test").agg(F.min("T0"), F.max("T0")).first()
@@ -209,7 +210,7 @@ def churn_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> str:
     out_dir = run_dir(spark, data_dir)
-    if not path_exists(spark, os.path.join(out_dir, "champion", "metadata")):
+    if not path_exists(spark, os.path.join(out_dir, "churn_model_metrics.json")):
         train_churn_models(spark, data_dir, out_dir).collect()
     return out_dir
 
@@ -227,11 +228,19 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = ensure_trained(spark, data_dir)
     model = PipelineModel.load(os.path.join(out_dir, "champion"))
     info = spark.read.json(os.path.join(out_dir, "champion_info")).first()
-    pairs = ch.feature_importance(model, info["features"].split(","), 12)
+    pairs = ch.feature_importance(model, info["features"], 12)
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(pairs)],
                                  "rank int, feature string, importance double")
 
 
+def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted churn risk and predicted churners of every named customer segment."""
+    segments = customer_segments(spark, data_dir).select("customer_id", "segment")
+    return score_churn(spark, data_dir).join(segments, "customer_id").groupBy("segment").agg(
+        F.count("*").alias("customers"), F.avg("churn_probability").alias("mean_churn_probability"),
+        F.sum("predicted_churn").cast("bigint").alias("predicted_churners"))
+
+
 CHURN_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("champion", T.StringType()),
     T.StructField("test_period", T.StructType([T.StructField("start", T.StringType()),
