@@ -21,7 +21,8 @@ from basketry.llm.words import hash_words, mix, text_chunks
 
 HASHES = 128
 TREES, DEPTH = 16, 16  # trees start at every eighth hash and go sixteen deep
-NEIGHBOURS = 12
+SHIFTS = (4, 2, 6, 1, 3, 5, 7)  # by which later passes move the start of all trees
+NEIGHBOURS, FAR_NEIGHBOURS = 12, 48  # looked at in the first pass, and between groups in later ones
 LEAST_PREFIX = 2
 PERCENT = 80
 LIKELY = 0.64  # share of equal hashes from which a pair is checked; over four standard errors below 0.8
@@ -73,13 +74,14 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest_neighbours(signed: DataFrame, nearest: bool) -> DataFrame:
+def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHBOURS, shift: int = 0) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents of different ``group`` that stand close together in some tree and are likely similar.
 
     ``alike`` is their share of equal hashes. With ``nearest``, a tree gives each
-    document only the most alike of the neighbours before it.
+    document only the most alike of the ``neighbours`` before it. Another ``shift``
+    (below 8) sorts by other hashes first.
     """
-    trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + 1, DEPTH).alias("path")) for t in range(TREES)))
+    trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + shift + 1, DEPTH).alias("path")) for t in range(TREES)))
     sorted_rows = signed.select("doc_id", "group", "signature", F.inline(trees))
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = sorted_rows.repartitionByRange(parts, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
@@ -96,7 +98,7 @@ def forest_neighbours(signed: DataFrame, nearest: bool) -> DataFrame:
             prefix = np.frombuffer(b"".join(p[:LEAST_PREFIX] for p in batch["path"].to_pylist()), ">u2").astype(np.int64)
             paths = np.concatenate([paths, batch["tree"].to_numpy().astype(np.int64) << 16 | prefix])
             found = []
-            for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+            for back in range(1, min(neighbours, len(ids) - 1) + 1):
                 at = np.arange(max(old, back), len(ids))
                 at = at[(paths[at] == paths[at - back]) & (groups[at] != groups[at - back])]
                 alike = (signs[at] == signs[at - back]).mean(axis=1)
@@ -109,7 +111,7 @@ def forest_neighbours(signed: DataFrame, nearest: bool) -> DataFrame:
                     order = order[np.append(True, np.diff(one[order]) != 0)[:len(order)]]
                     one, two, alike = one[order], two[order], alike[order]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike)], ["a", "b", "alike"])
-            ids, groups, signs, paths = (c[-NEIGHBOURS:] for c in (ids, groups, signs, paths))
+            ids, groups, signs, paths = (c[-neighbours:] for c in (ids, groups, signs, paths))
 
     pairs = sorted_rows.select("doc_id", "group", "signature", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
@@ -144,10 +146,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     similarity of at least ``percent``. A component's id is the smallest doc_id in
     it. Words are runs of other than white space, with A to Z lower-cased. Empty and
     null texts have no shingles and are linked with nothing. Documents with equal
-    sets count as one while candidates are sought, so copies cost little.
+    sets count as one while candidates are sought, so copies cost little. A
+    document without a doc_id belongs to the component of an equal set, else to none.
     """
     signed = stored(signatures(documents, words), "signatures")
-    same = signed.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     same = stored(same.select("n_shingles", "digest", "first.*"), "distinct")
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,12 +170,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
         return checked.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(f"100 * common >= {percent} * (sizes - common)").select("a", "b")
 
     # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
+    # Crowded groups hide some of these in one order, so new orders follow until one shows no further link.
     near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True)
     best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
     links = stored(linked(best.select((-F.col("best.a")).alias("a"), "b")), "links")
-    grouped = same.join(connected_components(links).toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    more = linked(forest_neighbours(stored(grouped, "grouped"), nearest=False).select("a", "b"))
-    groups = connected_components(links.union(more))
+    groups = connected_components(links)
+    for shift in SHIFTS:
+        grouped = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift)
+        more = stored(linked(pairs.select("a", "b")), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(links)
 
     classes = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").select("n_shingles", "digest", F.coalesce("group", "doc_id").alias("group"))
     found = signed.select("doc_id", "n_shingles", "digest").join(classes, ["n_shingles", "digest"], "left")
