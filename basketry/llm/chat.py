@@ -102,6 +102,7 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             for conv, segment, start, end in batch.itertuples(index=False):
+                conv = None if pd.isna(conv) else conv
                 if state is None or state[0] != conv:
                     if state:
                         done.append(row())

@@ -97,7 +97,7 @@ def symbol_ranges(documents: DataFrame) -> DataFrame:
                 symbols = np.where(later, mix(mix(doc.astype(np.uint64)) + (low - base).astype(np.uint64)), symbols)
                 yield _batch(symbol=symbols, whole=span_hashes(hashes, low, high + WIDTH - 1), later=later, doc_id=doc, low=low - base, high=high - base)
 
-    return documents.select("doc_id", "text").mapInArrow(find, "symbol long, whole long, later boolean, doc_id long, low long, high long")
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(find, "symbol long, whole long, later boolean, doc_id long, low long, high long")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -141,7 +141,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A word goes if a window of 20 words that covers it also starts earlier, by
     doc_id and place. Windows are judged on the texts as they come. Kept words are
-    joined by one space; a null text has none.
+    joined by one space; a null text has none. A document without a doc_id has no
+    place in the order: it stays whole, and no other is compared with it.
     """
     ranges = repeated_windows(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
     joined = documents.select("doc_id", "text").join(broadcast_if_small(stored(ranges, "repeats")), "doc_id", "left")

@@ -59,7 +59,7 @@ def _record(row, date: str) -> bytes:
     block = http if revisit else http + row.payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{row.record_id}>",
+        "WARC-Record-ID": f"<urn:page:{row.record_id or ''}>",
         "WARC-Date": date,
         "WARC-Target-URI": "".join(c if c > " " else f"%{ord(c):02X}" for c in row.uri or ""),
         "WARC-Payload-Digest": f"sha256:{row.payload_digest}",
@@ -78,7 +78,8 @@ def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:
 
     Columns: ``record_id``, ``uri``, ``payload`` (binary), ``payload_digest``
     (SHA-256 in hex) and ``refers_to`` (the id of the record that holds the same
-    payload, or null). A null URI is written as empty. Equal ids are allowed.
+    payload, or null). A null id or URI is written as empty, and an empty
+    id is read as null. Equal ids are allowed.
     """
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = None
@@ -155,7 +156,7 @@ def parse_record(record: bytes) -> tuple:
     kind, digest, length = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha256:"), int(_fields(http)["content-length"])
     if kind == "response" and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"payload of {fields.get('warc-record-id')} doesn't match its length or digest")
-    name = lambda key: fields[key].removeprefix("<urn:page:").removesuffix(">") if key in fields else None
+    name = lambda key: fields[key].removeprefix("<urn:page:").removesuffix(">") or None if key in fields else None
     return name("warc-record-id"), kind, fields["warc-target-uri"], name("warc-refers-to"), digest, length, payload if kind == "response" else None
 
 

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from basketry.llm import chat, decontamination, edit_fingerprints, licenses, pieces, toxicity, warc
+from basketry.llm import chat, decontamination, edit_fingerprints, licenses, pieces, repeats, toxicity, warc
 from basketry.llm.near_duplicates import near_duplicates
 
 # All texts here are made up for the tests.
@@ -162,3 +162,16 @@ def test_unigram_pieces_have_the_best_sum():
 def test_documents_keep_exact_text(spark):
     rows = pieces.encode_documents(table(spark, ["▁ a", None, "", "x " * 3000]), pieces.Pieces.load(pieces.default_model())).collect()
     assert all(r.exact for r in rows) and [r.n_pieces for r in rows][1:3] == [0, 0]
+
+
+def test_documents_without_an_id(spark, tmp_path):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(None, text), (3, text), (None, "other words"), (None, None), (5, text + " end")], "doc_id long, text string")
+    found = sorted(near_duplicates(docs).select("doc_id", "component_id").collect(), key=str)
+    assert sorted((tuple(r) for r in found), key=str) == sorted([(None, 3), (3, 3), (None, None), (None, None), (5, 3)], key=str)
+    cut = repeats.remove_repeats(docs).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed) for r in cut) == [("3", 60, 0), ("5", 61, 60), ("None", 0, 0), ("None", 2, 0), ("None", 60, 0)]
+    pages = [(None, "u", text), (4, "u", text), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    records = warc.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((str(r.page_id), r.record_type) for r in records) == [("4", "response"), ("None", "response"), ("None", "response")]
