@@ -9,8 +9,11 @@ from basketry.plans import inputs
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audited clean line table."""
-    return ops.clean_transactions(inputs.raw_lines(spark, data_dir))
+    """Write the clean line table and its audit record, and return the table."""
+    raw = inputs.raw_lines(spark, data_dir)
+    clean = inputs.replaced(spark, data_dir, "clean_lines", ops.clean_transactions(raw))
+    inputs.report(spark, data_dir, "cleaning_report", ops.cleaning_report(raw))
+    return clean
 
 
 def write_clean_transactions(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -42,5 +45,7 @@ def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.orphan_order_lines(inputs.raw_lines(spark, data_dir),
-                                  inputs.customers(spark, data_dir), inputs.products(spark, data_dir))
+    """Write the raw lines without a known account or product to a table of their own, and return it."""
+    orphans = ops.orphan_order_lines(inputs.raw_lines(spark, data_dir),
+                                     inputs.customers(spark, data_dir), inputs.products(spark, data_dir))
+    return inputs.replaced(spark, data_dir, "quarantine", orphans)

@@ -27,6 +27,13 @@ def current_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fe.current_customer_features(inputs.clean_lines(spark, data_dir), inputs.customers(spark, data_dir)))
 
 
+def publish_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current feature table and a report with the churned share, and return the table."""
+    current = inputs.replaced(spark, data_dir, "customer_features", current_customer_features(spark, data_dir))
+    inputs.report(spark, data_dir, "customer_kpis", fe.customer_kpis(current))
+    return current
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_customer_features(spark, data_dir).select(
         "customer_id", "recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score")
@@ -59,8 +66,10 @@ def panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn panel sorted by T0, then customer_id."""
-    return panel_table(spark, data_dir).orderBy("T0", "customer_id")
+    """Write the churn panel by T0, with a summary, and return it sorted by T0, then customer_id."""
+    panel = inputs.replaced(spark, data_dir, "churn_panel", panel_table(spark, data_dir), "T0")
+    inputs.report(spark, data_dir, "panel_summary", pn.panel_summary(panel))
+    return panel.orderBy("T0", "customer_id")
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ re-reads files instead of recomputing the cleaning.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.cleaning import clean_transactions
-from basketry.session import scratch_path
+from basketry.session import checkpoint_root, scratch_path
 from basketry.sources.tables import read_customers, read_order_lines, read_products, table_path
 
 _MATERIALISED: dict[tuple, str] = {}
@@ -64,6 +65,24 @@ def materialised(spark: SparkSession, name: str, data_dir: str, build: Callable[
     return spark.read.parquet(path)
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where jobs keep the output ``name`` of a data folder; every run replaces it."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "outputs", tag, name)
+
+
+def replaced(spark: SparkSession, data_dir: str, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``table`` as the output ``name`` of a data folder, instead of any earlier one, and read it back."""
+    path = output_path(spark, data_dir, name)
+    table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def report(spark: SparkSession, data_dir: str, name: str, row: DataFrame) -> None:
+    """Write a one-row report of a job as a JSON document beside its output."""
+    row.coalesce(1).write.mode("overwrite").json(output_path(spark, data_dir, name))
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean line table derived from the raw export of ``data_dir``."""
     return materialised(spark, "clean-lines", data_dir,
