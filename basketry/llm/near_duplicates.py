@@ -22,7 +22,7 @@ from basketry.llm.words import hash_words, mix, text_chunks
 HASHES = 128
 TREES, DEPTH = 16, 16  # trees start at every eighth hash and go sixteen deep
 SHIFTS = (4, 2, 6, 1, 3, 5, 7)  # by which later passes move the start of all trees
-NEIGHBOURS, FAR_NEIGHBOURS = 12, 48  # looked at in the first pass, and between groups in later ones
+NEIGHBOURS = 12
 LEAST_PREFIX = 2
 PERCENT = 80
 LIKELY = 0.64  # share of equal hashes from which a pair is checked; over four standard errors below 0.8
@@ -74,11 +74,11 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHBOURS, shift: int = 0) -> DataFrame:
+def forest_neighbours(signed: DataFrame, nearest: bool, shift: int = 0) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents of different ``group`` that stand close together in some tree and are likely similar.
 
     ``alike`` is their share of equal hashes. With ``nearest``, a tree gives each
-    document only the most alike of the ``neighbours`` before it. Another ``shift``
+    document only the most alike of the neighbours before it. Another ``shift``
     (below 8) sorts by other hashes first.
     """
     trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + shift + 1, DEPTH).alias("path")) for t in range(TREES)))
@@ -98,7 +98,7 @@ def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHB
             prefix = np.frombuffer(b"".join(p[:LEAST_PREFIX] for p in batch["path"].to_pylist()), ">u2").astype(np.int64)
             paths = np.concatenate([paths, batch["tree"].to_numpy().astype(np.int64) << 16 | prefix])
             found = []
-            for back in range(1, min(neighbours, len(ids) - 1) + 1):
+            for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 at = np.arange(max(old, back), len(ids))
                 at = at[(paths[at] == paths[at - back]) & (groups[at] != groups[at - back])]
                 alike = (signs[at] == signs[at - back]).mean(axis=1)
@@ -111,7 +111,7 @@ def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHB
                     order = order[np.append(True, np.diff(one[order]) != 0)[:len(order)]]
                     one, two, alike = one[order], two[order], alike[order]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike)], ["a", "b", "alike"])
-            ids, groups, signs, paths = (c[-neighbours:] for c in (ids, groups, signs, paths))
+            ids, groups, signs, paths = (c[-NEIGHBOURS:] for c in (ids, groups, signs, paths))
 
     pairs = sorted_rows.select("doc_id", "group", "signature", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
@@ -177,7 +177,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     groups = connected_components(links)
     for shift in SHIFTS:
         grouped = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift)
+        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, shift=shift)
         more = stored(linked(pairs.select("a", "b")), "links")
         if more.isEmpty():
             break
