@@ -26,6 +26,7 @@ NEIGHBOURS, FAR_NEIGHBOURS = 12, 48  # looked at in the first pass, and between
 LEAST_PREFIX = 2
 PERCENT = 80
 LIKELY = 0.64  # share of equal hashes from which a pair is checked; over four standard errors below 0.8
+PARITY_BYTES = 128
 _MULTIPLIERS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
 
@@ -52,7 +53,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the shingle set, and a ``signature`` of one byte per MinHash."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the shingle set, a ``signature`` of one byte per MinHash, and ``parity``.
+
+    Each bit of ``parity`` tells whether an odd number of the shingles fall on it.
+    Two such bitmaps differ in no more bits than the sets in shingles, which rules
+    out pairs for certain.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
@@ -60,6 +66,10 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 there, starts = sizes > 0, bounds[:-1][sizes > 0]
                 signed, digests = np.zeros((len(sizes), HASHES), np.uint8), np.zeros((len(sizes), 2), np.uint64)
+                bits = PARITY_BYTES * 8
+                falls = np.repeat(np.arange(len(sizes)), sizes) * bits + (shingles % np.uint64(bits)).astype(np.int64)
+                odd = np.bincount(falls, minlength=len(sizes) * bits).reshape(-1, bits) & 1
+                parity = np.packbits(odd.astype(bool), axis=1)
                 if len(shingles):
                     short = (shingles >> np.uint64(32)).astype(np.uint32)
                     for k, multiplier in enumerate(_MULTIPLIERS):
@@ -68,32 +78,37 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                     digests[there, 0] = np.add.reduceat(shingles, starts)
                     digests[there, 1] = np.add.reduceat(mix(shingles), starts)
                 columns = [batch["doc_id"].slice(first, last - first), pa.array(sizes.astype(np.int64)),
-                           pa.array([d.tobytes() for d in digests], pa.binary()), pa.array([s.tobytes() for s in signed], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature"])
+                           pa.array([d.tobytes() for d in digests], pa.binary()), pa.array([s.tobytes() for s in signed], pa.binary()),
+                           pa.array([p.tobytes() for p in parity], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature", "parity"])
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary, parity binary")
 
 
-def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHBOURS, shift: int = 0) -> DataFrame:
+def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHBOURS, shift: int = 0, percent: int = PERCENT) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents of different ``group`` that stand close together in some tree and are likely similar.
 
-    ``alike`` is their share of equal hashes. With ``nearest``, a tree gives each
+    Pairs whose parities show a similarity below ``percent`` are left out.
+    ``alike`` is the share of equal hashes. With ``nearest``, a tree gives each
     document only the most alike of the ``neighbours`` before it. Another ``shift``
     (below 8) sorts by other hashes first.
     """
     trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + shift + 1, DEPTH).alias("path")) for t in range(TREES)))
-    sorted_rows = signed.select("doc_id", "group", "signature", F.inline(trees))
+    sorted_rows = signed.select("doc_id", "n_shingles", "group", "signature", "parity", F.inline(trees))
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = sorted_rows.repartitionByRange(parts, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, groups, signs, paths = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint8), np.zeros(0, np.int64)
+        ids, sizes, groups, paths = (np.zeros(0, np.int64) for _ in range(4))
+        signs, parities = np.zeros((0, HASHES), np.uint8), np.zeros((0, PARITY_BYTES // 8), np.uint64)
         for batch in batches:
             if not len(batch):
                 continue
             old = len(ids)
             ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
+            sizes = np.concatenate([sizes, batch["n_shingles"].to_numpy()])
             groups = np.concatenate([groups, batch["group"].to_numpy()])
+            parities = np.concatenate([parities, np.frombuffer(b"".join(batch["parity"].to_pylist()), np.uint64).reshape(-1, PARITY_BYTES // 8)])
             signs = np.concatenate([signs, np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)])
             prefix = np.frombuffer(b"".join(p[:LEAST_PREFIX] for p in batch["path"].to_pylist()), ">u2").astype(np.int64)
             paths = np.concatenate([paths, batch["tree"].to_numpy().astype(np.int64) << 16 | prefix])
@@ -101,6 +116,8 @@ def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHB
             for back in range(1, min(neighbours, len(ids) - 1) + 1):
                 at = np.arange(max(old, back), len(ids))
                 at = at[(paths[at] == paths[at - back]) & (groups[at] != groups[at - back])]
+                differing = np.maximum(np.bitwise_count(parities[at] ^ parities[at - back]).sum(axis=1, dtype=np.int64), np.abs(sizes[at] - sizes[at - back]))
+                at = at[differing * (100 + percent) <= (sizes[at] + sizes[at - back]) * (100 - percent)]
                 alike = (signs[at] == signs[at - back]).mean(axis=1)
                 near = alike >= LIKELY
                 found.append((ids[at[near]], ids[at[near] - back], alike[near]))
@@ -111,9 +128,9 @@ def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHB
                     order = order[np.append(True, np.diff(one[order]) != 0)[:len(order)]]
                     one, two, alike = one[order], two[order], alike[order]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)), pa.array(alike)], ["a", "b", "alike"])
-            ids, groups, signs, paths = (c[-neighbours:] for c in (ids, groups, signs, paths))
+            ids, sizes, groups, paths, signs, parities = (c[-neighbours:] for c in (ids, sizes, groups, paths, signs, parities))
 
-    pairs = sorted_rows.select("doc_id", "group", "signature", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
+    pairs = sorted_rows.select("doc_id", "n_shingles", "group", "signature", "parity", "tree", "path").mapInArrow(compare, "a long, b long, alike double")
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
@@ -150,7 +167,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     document without a doc_id belongs to the component of an equal set, else to none.
     """
     signed = stored(signatures(documents, words), "signatures")
-    same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest").agg(F.min(F.struct("doc_id", "signature", "parity")).alias("first"))
     same = stored(same.select("n_shingles", "digest", "first.*"), "distinct")
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,13 +188,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
 
     # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
     # Crowded groups hide some of these in one order, so new orders follow until one shows no further link.
-    near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True)
+    near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True, percent=percent)
     best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
     links = stored(linked(best.select((-F.col("best.a")).alias("a"), "b")), "links")
     groups = connected_components(links)
     for shift in SHIFTS:
         grouped = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift)
+        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent)
         more = stored(linked(pairs.select("a", "b")), "links")
         if more.isEmpty():
             break
