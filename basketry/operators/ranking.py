@@ -85,16 +85,15 @@ def order_statistics(df: DataFrame, column: str, positions: list[int],
                      num_partitions: int | None = None) -> DataFrame:
     """Values at 0-based ``positions`` of ``column`` sorted ascending (nulls excluded).
 
-    Returns one row per requested position (``position``, ``value``). Only the
-    requested rows are picked out, so no task holds more than its range.
+    Returns one row per requested position (``position``, ``value``). Rows are
+    counted per distinct value first, so a value that most rows share costs one row.
     """
-    values = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    tagged = _range_tagged(values, [F.col("_v").asc()], num_partitions)
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = _prefix(sizes, ["_size"])
-    ranked = tagged.join(F.broadcast(offsets), _PART).select(
-        (F.col("_off__size") + F.col(_LOCAL)).alias("position"), F.col("_v").alias("value"))
-    return ranked.filter(F.col("position").isin([int(p) for p in positions]))
+    counts = (df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
+              .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    summed = global_running_sums(counts, [F.col("value").asc()], ["n"], num_partitions)
+    wanted = F.array(*[F.lit(int(p)).cast("long") for p in positions])
+    here = F.filter(wanted, lambda p: (p >= F.col("cum_n") - F.col("n")) & (p < F.col("cum_n")))
+    return summed.select(F.explode(here).alias("position"), "value")
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:

@@ -128,3 +128,10 @@ def test_sampled_silhouette_close_to_exact(spark):
     assert abs(est.silhouette - exact) < 0.03
     again = sg.sampled_silhouette(pts, cap=800, cols=["x", "y"]).first()
     assert again.silhouette == est.silhouette
+
+
+def test_median_where_most_values_are_equal(spark):
+    rows = spark.createDataFrame([(0.0,)] * 50 + [(float(v),) for v in range(1, 51)] + [(None,)], "v double")
+    assert rk.exact_median(rows, "v") == 0.5
+    assert rk.exact_median(rows.where("v > 0"), "v") == 25.5
+    assert rk.exact_median(rows.where("v is null"), "v") is None
