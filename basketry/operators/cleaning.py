@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.text import standardize_text
 from basketry.schemas import LINE_COLUMNS
+from basketry.session import scratch_path
 
 UNKNOWN_REGION = "Unknown"
 IQR_MULTIPLIER = 3.0
@@ -197,6 +198,17 @@ def category_spellings(raw: DataFrame) -> DataFrame:
                     "n_lines"))
 
 
+def _known_ids(master: DataFrame, column: str, flag: str) -> DataFrame:
+    """The distinct ids of a master table with a ``flag`` column.
+
+    They are written first: Spark splits a hot key's partition only where both
+    sides are shuffled and sorted for the join itself.
+    """
+    path = scratch_path(master.sparkSession, "known-ids")
+    master.select(column).distinct().write.parquet(path)
+    return master.sparkSession.read.parquet(path).withColumn(flag, F.lit(True))
+
+
 def orphan_order_lines(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Raw lines whose account or product is missing from the master tables.
 
@@ -205,8 +217,8 @@ def orphan_order_lines(raw: DataFrame, customers: DataFrame, products: DataFrame
     share of lines, and broadcasts a master table when its measured size is
     small.
     """
-    known_c = customers.select("customer_id").distinct().withColumn("_has_c", F.lit(True))
-    known_p = products.select("product_id").distinct().withColumn("_has_p", F.lit(True))
+    known_c = _known_ids(customers, "customer_id", "_has_c")
+    known_p = _known_ids(products, "product_id", "_has_p")
     tagged = raw.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
     no_c = F.col("_has_c").isNull()
     no_p = F.col("_has_p").isNull()
@@ -219,9 +231,7 @@ def split_orphans(raw: DataFrame, customers: DataFrame, products: DataFrame,
                   quarantine_path: str) -> DataFrame:
     """Write the orphan lines to their own table and return the lines that match both masters."""
     orphan_order_lines(raw, customers, products).write.mode("overwrite").parquet(quarantine_path)
-    known_c = customers.select("customer_id").distinct()
-    known_p = products.select("product_id").distinct()
-    return raw.join(known_c, "customer_id", "left_semi").join(known_p, "product_id", "left_semi")
+    return raw.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
 
 
 REPORT_SCHEMA = T.StructType([
