@@ -119,6 +119,27 @@ def test_alike_documents_are_found(spark):
     assert found == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_first_alike_matches_comparing_all_pairs(spark):
+    pick = random.Random(8)
+    rows = []
+    for filled in (1, 4, 5, 10, 19, 28, 60, 128, 128, 128):
+        base = [pick.choice("123456789abcdef") for _ in range(filled)]
+        for _ in range(25):
+            changed = list(base)
+            for k in pick.sample(range(filled), pick.randint(0, filled // 5)):
+                changed[k] = pick.choice("123456789abcdef")
+            rows.append("".join(changed).ljust(128, "0"))
+    pick.shuffle(rows)
+
+    def alike(a, b):
+        pairs = [(x, y) for x, y in zip(a, b) if (x, y) != ("0", "0")]
+        return sum(x == y for x, y in pairs) >= 0.8 * len(pairs)
+
+    prints = spark.createDataFrame(list(enumerate(rows)), "doc_id long, print string")
+    found = {r.doc_id: r.first_alike for r in edit_fingerprints.first_alike(prints, "doc_id", "print").collect()}
+    assert found == {i: next(j for j in range(i + 1) if alike(rows[j], rows[i])) for i in range(len(rows))}
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(6)
     rows = []
