@@ -1,8 +1,9 @@
 """Personal data and credentials in texts, found with DataFrame functions only.
 
 Patterns with exact checks find e-mail addresses, IP addresses, card and phone
-numbers. Credentials have no fixed form, so every long token is a candidate, and
-boosted trees judge its form and surroundings. They are fitted on the counts of
+numbers. Credentials have no fixed form, so every long token with a digit is a
+candidate, as is any value assigned to a name like password or token, and boosted
+trees judge its form and surroundings. They are fitted on the counts of
 each combination of features over all documents, a table of bounded size. For
 want of labels they learn from candidates that a strict rule recognises.
 """
@@ -26,11 +27,16 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "secret"]
-TOKEN = r"(?:\G|(?<![A-Za-z0-9_+/-]))[A-Za-z0-9_+/-]{10,}+"
+#: Long tokens, and shorter ones after an assignment.
+TOKEN = r"""(?:\G|(?<![A-Za-z0-9_+/-]))(?:[A-Za-z0-9_+/-]{10,}+|(?<=[=:]\s{0,8}["']?)[A-Za-z0-9_+/-]{4,}+)"""
 ASSIGNED = r"""[=:]\s*["']?$"""
 CREDENTIAL_WORD = r"(?i)(?:pass|pwd|secret|token|key|auth|credential)"
+#: Ends of texts that assign the next token to a credential; no other assignment stands between.
+CREDENTIAL_NAME = CREDENTIAL_WORD + r"""[^=:,;\n]*+[=:]\s*["']?$"""
+PASSWORD_NAME = r"""(?i)(?:passw|passphrase|pwd|secret)[^=:,;\s]*+\s*[=:]\s*["']?$"""
 KNOWN_KEY = r"^(?:AKIA[0-9A-Z]{16}$|gh[pousr]_|xox[abp]-|eyJ)"
-BEFORE = 24  # characters before a token that are looked at
+BEFORE = 64  # characters before a token that are looked at for the name it is assigned to
+NEAR = 24  # characters before a token in which a credential word counts without an assignment
 ROUNDS, DEPTH, RATE = 20, 3, 0.3
 PRECISION = 0.9
 
@@ -51,13 +57,15 @@ def _holds(kind: str, match: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as (start, end, match, before), in characters."""
+    """Matches of a pattern as (start, end, match, before), in characters. ``before`` may reach into earlier matches."""
     empty = F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)")
 
     def place(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
+        last = F.try_element_at(done, F.lit(-1))
+        start = F.coalesce(last["end"], F.lit(0)) + F.length(pair["gap"])
+        before = F.concat(F.coalesce(last["before"], F.lit("")), F.coalesce(last["match"], F.lit("")), pair["gap"])
         span = F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
-                        F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
+                        F.right(before, F.lit(BEFORE)).alias("before"))
         return F.concat(done, F.array(span))
 
     def places(found: Column) -> Column:
@@ -82,7 +90,8 @@ def _features(token: Column) -> dict[str, Column]:
         "case": F.when(match.rlike("[a-z]"), 1).otherwise(0) + F.when(match.rlike("[A-Z]"), 2).otherwise(0),
         "hex": match.rlike("^[0-9a-fA-F]+$").cast("int"),
         "assigned": token["before"].rlike(ASSIGNED).cast("int"),
-        "credential": token["before"].rlike(CREDENTIAL_WORD).cast("int"),
+        "credential": F.when(token["before"].rlike(PASSWORD_NAME), 3).when(token["before"].rlike(CREDENTIAL_NAME), 2)
+                       .when(F.right(token["before"], F.lit(NEAR)).rlike(CREDENTIAL_WORD), 1).otherwise(0),
     }
 
 
@@ -148,8 +157,8 @@ def boost(table: list[Row], names: list[str]) -> Trees:
 
 
 def _tokens(text: Column) -> Column:
-    """Candidates for credentials: long tokens with a digit."""
-    return F.filter(_matches(text, TOKEN), lambda t: t["match"].rlike("[0-9]"))
+    """Candidates for credentials: long tokens with a digit, and whatever is assigned to a credential's name."""
+    return F.filter(_matches(text, TOKEN), lambda t: ((F.length(t["match"]) >= 10) & t["match"].rlike("[0-9]")) | t["before"].rlike(CREDENTIAL_NAME))
 
 
 def _guarded(text: Column, spans: Column) -> Column:
@@ -158,11 +167,16 @@ def _guarded(text: Column, spans: Column) -> Column:
 
 
 def train_secrets(documents: DataFrame) -> Trees:
-    """Fit the trees on the credentials that documents assign to a telling name or that have a known form."""
+    """Fit the trees on the credentials that documents assign to a telling name or that have a known form.
+
+    A value without a digit is only sure after a name like password or secret, as
+    keys and tokens are often assigned plain words.
+    """
     text = F.col("text")
-    tokens = documents.where(text.rlike("[0-9]")).select(F.explode(_tokens(text)).alias("token"))
+    tokens = documents.select(F.explode(_tokens(text)).alias("token"))
     token = F.col("token")
-    sure = (token["before"].rlike(ASSIGNED) & token["before"].rlike(CREDENTIAL_WORD)) | token["match"].rlike(KNOWN_KEY)
+    named = token["before"].rlike(CREDENTIAL_NAME) & token["match"].rlike("[0-9]")
+    sure = named | token["before"].rlike(PASSWORD_NAME) | token["match"].rlike(KNOWN_KEY)
     features = _features(token)
     counted = tokens.select(*(c.alias(name) for name, c in features.items()), sure.cast("long").alias("sure"))
     table = counted.groupBy(*features).agg(F.count("*").alias("n"), F.sum("sure").alias("hits")).collect()
@@ -183,7 +197,7 @@ def find_personal_data(documents: DataFrame, trees: Trees) -> DataFrame:
     secrets = F.filter(_tokens(text), lambda t: (trees.score(_features(t)) >= trees.threshold) & ~F.exists(
         "_base", lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])))
     secrets = F.transform(secrets, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), t["end"].alias("end")))
-    return found.withColumn("spans", F.sort_array(F.concat("_base", F.coalesce(_guarded(text, secrets), none)))).drop("_base")
+    return found.withColumn("spans", F.sort_array(F.concat("_base", F.coalesce(secrets, none)))).drop("_base")
 
 
 def redact(documents: DataFrame) -> DataFrame:

@@ -63,6 +63,20 @@ def test_credentials_are_added_and_redacted(spark):
     assert {r.n_chars for r in clean} == {len(clean[0].text)}
 
 
+def test_credentials_with_long_names_or_short_values(spark):
+    # These credentials are made up for the test.
+    lines = ["client_secret=9f8e7d6c5b4a{i:04d}", "access_token: 'Zx81kQ77vbN2{i:04d}'", "aws_secret_access_key = q1W2e3R4t5Y6u7I8{i:04d}",
+             "password=Summer24", "db_password: correcthorse", "password = hunter"]
+    others = ["session_number = 1234567{i:04d}", "building-12-b{i:04d}", "key: important", "name=Summer24"]
+    rows = [(10 * i + k, f"see {line.format(i=i)} end") for i in range(20) for k, line in enumerate(lines + others)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(find_personal_data(table, train_secrets(table))).collect()}
+    assert {clean[i] for i in clean if i % 10 < len(lines)} == {
+        "see client_secret=<SECRET> end", "see access_token: '<SECRET>' end", "see aws_secret_access_key = <SECRET> end",
+        "see password=<SECRET> end", "see db_password: <SECRET> end", "see password = <SECRET> end"}
+    assert all(clean[i] == text for i, text in rows if i % 10 >= len(lines))
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string, spans string")
     assert find_personal_data(table, train_secrets(table)).count() == 0
