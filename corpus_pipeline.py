@@ -8,21 +8,28 @@ encoded. Each stage is written and read again before the next begins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import find_leaks
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.personal_data import find_personal_data, redact, train_secrets
 from basketry.llm.pieces import Pieces, default_model, encode_documents
-from basketry.llm.tables import bound_batches, broadcast_if_small, read_texts
+from basketry.llm.tables import bound_batches, broadcast_if_small, read_texts, stored
 from basketry.llm.toxicity import is_toxic, score_toxicity, train_toxicity
 from basketry.session import scratch_path
 
+ROW = "_row"
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't among the rejected ones, which are written first, as their number decides how they are joined."""
-    path = scratch_path(docs.sparkSession, "rejected")
-    rejected.select("doc_id").distinct().write.parquet(path)
-    return docs.join(broadcast_if_small(docs.sparkSession.read.parquet(path)), "doc_id", "left_anti").select(docs.columns)
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, written so that it stays the same; a doc_id may be missing or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose number isn't among the rejected ones, which are written first, as their count decides how they are joined."""
+    rejected = stored(rejected.select(ROW).distinct(), "rejected")
+    return numbered.join(broadcast_if_small(rejected), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +40,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, on five-word shingles."""
+    """Keep the document with the smallest doc_id of each group of near duplicates, on five-word shingles."""
     bound_batches(spark)
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    numbered = _numbered(docs)
+    found = near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    found = stored(found.join(numbered.select(ROW, "doc_id"), ROW), "components")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = found.groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return _without(numbered, found.join(kept, ROW, "left_anti"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_leaks(docs, read_texts(spark, sf_dir, "benchmark")))
+    numbered = _numbered(docs)
+    leaks = find_leaks(numbered.select(F.col(ROW).alias("doc_id"), "text"), read_texts(spark, sf_dir, "benchmark"))
+    return _without(numbered, leaks.select(F.col("doc_id").alias(ROW)))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
