@@ -5,26 +5,28 @@ same to the model only if both hashes agree. Filters of several widths run over
 the text, and the largest answer of each goes into a logistic output. The first
 embedding dimension starts from how much more often a word stands in toxic texts,
 counted over all labelled texts; training then adjusts everything on a bounded
-sample.
+sample. All other labelled texts set the thresholds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, read_texts
+from basketry.llm.tables import broadcast_if_small, read_texts, stored
 from basketry.llm.words import NOT_ALNUM, hash_words, text_chunks
 
 BUCKETS = 1 << 18
 DIMENSIONS, FILTERS, WIDTHS = 6, 4, (1, 2, 3)
 TRAINING_DOCUMENTS = 4000  # at most half of them toxic
-CALIBRATION_SHARE = 4  # every fourth of them sets thresholds instead
+CALIBRATION_SHARE = 4  # about every fourth labelled document is never trained on, so that small tables can set thresholds too
+BINS = 256  # per unit of the logit, in which texts are counted to set thresholds
 EPOCHS, BATCH, RATE = 12, 32, 0.02
 PADDING = 2 * BUCKETS
 
@@ -124,6 +126,12 @@ def fit(evidence: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, seed:
     return model
 
 
+def word_evidence(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How much more often than expected words stand in toxic texts, from the numbers of texts that have them."""
+    seen = clean + toxic
+    return np.clip((toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 1) / 4, -1, 2)
+
+
 def best_threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
     """The middle between neighbouring scores that gives the best F1; 0 without toxic texts."""
     order = np.argsort(-scores, kind="stable")
@@ -141,9 +149,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     """Fit a model on ``documents`` (doc_id, text, lang) with ``labels`` (doc_id, toxic 0 or 1).
 
     Only labels for which ``usable`` holds are read. Word statistics cover all of
-    them; the network itself is fitted on at most ``TRAINING_DOCUMENTS``. Score 0.5
-    is the best threshold over all languages, and ``thresholds`` has one for each
-    language with toxic texts to calibrate on. Null labels are left out. Without
+    them; the network itself is fitted on at most ``TRAINING_DOCUMENTS``. All others
+    set the thresholds, each scored as if its own words had not been counted. Score
+    0.5 is the best threshold over all languages, and ``thresholds`` has one for
+    each language with toxic texts among them. Null labels are left out. Without
     texts of both kinds, all scores stay low.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & (F.lit(True) if usable is None else usable))
@@ -169,8 +178,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     every = counted.set_index("bucket").reindex(range(PADDING + 1), fill_value=0)
     clean, toxic = every["clean"].to_numpy(float), every["toxic"].to_numpy(float)
     share = toxic[PADDING] / max(1, toxic[PADDING] + clean[PADDING])
-    seen = clean[:-1] + toxic[:-1]
-    evidence = np.clip((toxic[:-1] - seen * share) / np.sqrt(seen * share * (1 - share) + 1) / 4, -1, 2)
+    evidence = word_evidence(clean[:-1], toxic[:-1], share)
+    unseen = word_evidence(np.maximum(clean[:-1] - 1, 0), toxic[:-1], share), word_evidence(clean[:-1], np.maximum(toxic[:-1] - 1, 0), share)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,22 +187,35 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
                 rows, starts = word_buckets(data, offsets)
                 parts = [r.tobytes() for r in np.split(rows, starts[1:], axis=1)]
                 some = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([some["lang"], some["toxic"], pa.array(parts, pa.binary())], ["lang", "toxic", "rows"])
+                yield pa.RecordBatch.from_arrays([some["toxic"], pa.array(parts, pa.binary())], ["toxic", "rows"])
 
-    chosen = []
-    for kind in (0, 1):
-        of = labels.where(F.col("toxic") == kind).orderBy(rank, "doc_id").limit(TRAINING_DOCUMENTS // 2).select("doc_id")
-        chosen.append(texts.where(F.col("toxic") == kind).join(F.broadcast(of), "doc_id", "left_semi"))
-    sample = chosen[0].union(chosen[1]).select("lang", "toxic", "text").mapInArrow(hashed, "lang string, toxic int, rows binary")
+    trainable = labels.where(F.pmod(rank, F.lit(CALIBRATION_SHARE)) > 0)
+    chosen = [trainable.where(F.col("toxic") == kind).orderBy(rank, "doc_id").limit(TRAINING_DOCUMENTS // 2).select("doc_id") for kind in (0, 1)]
+    chosen = stored(chosen[0].union(chosen[1]).distinct(), "training")
+    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("toxic", "text").mapInArrow(hashed, "toxic int, rows binary")
     sample = sample.toPandas().sort_values(["toxic", "rows"], ignore_index=True)
-    rows = [np.frombuffer(r, np.int32).reshape(2, -1) for r in sample["rows"]]
-    kind = sample["toxic"].to_numpy()
-    held = np.arange(len(rows)) % CALIBRATION_SHARE == 0
-    model = fit(evidence, [r for r, h in zip(rows, held) if not h], kind[~held])
-
-    logits = np.array([model.logits(r, np.zeros(1, np.intp))[0] for r, h in zip(rows, held) if h])
-    kind, lang = kind[held], sample["lang"].to_numpy()[held]
-    weights = np.where(kind == 1, share / max(1, (kind == 1).sum()), (1 - share) / max(1, (kind == 0).sum()))
+    model = fit(evidence, [np.frombuffer(r, np.int32).reshape(2, -1) for r in sample["rows"]], sample["toxic"].to_numpy())
+
+    judges = []
+    for other in unseen:
+        embeddings = model.embeddings.copy()
+        embeddings[:-1, 0] += other - evidence
+        judges.append(replace(model, embeddings=embeddings))
+    shared = documents.sparkSession.sparkContext.broadcast(judges)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind in (0, 1):
+                some = batch.filter(pc.equal(batch["toxic"], kind))
+                if len(some):
+                    logits = [shared.value[kind].logits(*word_buckets(data, offsets)) for _, _, data, offsets in text_chunks(some["text"])]
+                    bins = np.floor(np.concatenate(logits) * BINS).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([some["lang"], some["toxic"], pa.array(bins)], ["lang", "toxic", "bin"])
+
+    judged = texts.join(F.broadcast(chosen), "doc_id", "left_anti").select("lang", "toxic", "text").mapInArrow(judge, "lang string, toxic int, bin long")
+    judged = judged.groupBy("lang", "toxic", "bin").agg(F.count("*").alias("n")).toPandas()
+    logits, kind, lang, n = judged["bin"].to_numpy(float) / BINS, judged["toxic"].to_numpy(), judged["lang"].to_numpy(), judged["n"].to_numpy(float)
+    weights = n * np.where(kind == 1, share / max(1, n[kind == 1].sum()), (1 - share) / max(1, n[kind == 0].sum()))
     middle = best_threshold(logits, kind, weights)
     model.shift -= middle
     for name in {name for name, k in zip(lang, kind) if k == 1 and name is not None}:

@@ -157,6 +157,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(odd) == 1 and 0 <= odd.pop() < 0.5
 
 
+def test_toxicity_thresholds_cover_all_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 80)
+    pick = random.Random(9)
+    rows = [(i, prose(pick, 20) + (" vile" if i % 3 == 0 else ""), f"rare{i // 30}" if i < 300 else "en", int(i % 3 == 0)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert set(model.thresholds) == {"en", *(f"rare{k}" for k in range(10))}
+    found = toxicity.score_toxicity(docs, model).withColumn("found", toxicity.is_toxic(model).cast("int"))
+    assert found.where("found = toxic").count() > 0.95 * len(rows)
+
+
 def test_pieces_equal_the_library():
     model = pieces.Pieces.load(pieces.default_model())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
