@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.text import standardize_text
+from basketry.operators.ranking import order_statistics
 from basketry.schemas import LINE_COLUMNS
-from basketry.session import scratch_path
+from basketry.session import written
 
 UNKNOWN_REGION = "Unknown"
 IQR_MULTIPLIER = 3.0
@@ -68,15 +69,24 @@ def _fences_from_quartiles(q1: F.Column, q3: F.Column, spec: FenceSpec) -> dict[
 
 def price_fences(lines: DataFrame, column: str = "unit_price",
                  spec: FenceSpec = FenceSpec()) -> DataFrame:
-    """One row: exact interpolated quartiles of the non-null prices and the fences.
+    """One row: exact interpolated quartiles of the non-null prices and the fences; nulls without any price.
 
-    ``percentile`` keeps a map of distinct values to counts per partition and
-    merges them, so its memory grows with the number of distinct prices, not
-    with the number of lines. ``approx_price_fences`` is the bounded-memory
-    alternative.
+    The quartiles are order statistics taken from range partitions, so no task
+    holds more than its share of the distinct prices. ``lines`` is read twice:
+    pass a written table.
     """
-    q = lines.agg(F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    q = q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    n = lines.agg(F.count(column)).first()[0]
+    places = [p * max(n - 1, 0) for p in (0.25, 0.75)]
+    around = sorted({int(p) for p in places} | {-int(-p // 1) for p in places})
+    found = {r["position"]: float(r["value"]) for r in order_statistics(lines, column, around).collect()} if n else {}
+
+    def quartile(place: float) -> F.Column:
+        if not n:
+            return F.lit(None).cast("double")
+        low, high = found[int(place)], found[-int(-place // 1)]
+        return F.lit(low + (high - low) * (place - int(place)))
+
+    q = lines.sparkSession.range(1).select(quartile(places[0]).alias("q1"), quartile(places[1]).alias("q3"))
     return q.withColumns(_fences_from_quartiles(F.col("q1"), F.col("q3"), spec)) \
         .select("q1", "q3", "iqr", "lower_fence", "upper_fence")
 
@@ -122,54 +132,57 @@ def add_order_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_year_month", F.date_format(F.col("order_date"), "yyyy-MM"))
 
 
-def clean_transactions(raw: DataFrame, spec: FenceSpec = FenceSpec()) -> DataFrame:
-    """The audited clean line table, rules applied in their fixed order.
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """The lines of ``dedup_exact`` with their number of ``copies``, written so that all rules read one grouping."""
+    return written(raw.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), "distinct-lines")
+
+
+def clean_with_report(raw: DataFrame, spec: FenceSpec = FenceSpec()) -> tuple[DataFrame, DataFrame]:
+    """The clean line table and its one-row audit record, from one scan and shuffle of the raw export.
 
     (1) drop repeats, (2) flag returns, (3) standardise category, (4) fill
     region, (5) cap prices at the IQR fences of the de-duplicated rows,
     (6) add line revenue, (7) add the month key.
     """
-    deduped = dedup_exact(raw)
-    fences = price_fences(deduped, spec=spec)
-    out = deduped.transform(flag_returns).transform(standardize_category).transform(fill_region)
-    out = cap_outliers(out, fences)
-    out = out.transform(add_line_revenue).transform(add_order_month)
-    return out.select(*LINE_COLUMNS, "is_return", "line_revenue", "order_year_month")
+    lines = distinct_lines(raw)
+    fences = price_fences(lines, spec=spec)
+    out = lines.drop("copies").transform(flag_returns).transform(standardize_category).transform(fill_region)
+    out = cap_outliers(out, fences).transform(add_line_revenue).transform(add_order_month)
+    return out.select(*LINE_COLUMNS, "is_return", "line_revenue", "order_year_month"), _audit(lines, fences)
+
+
+def clean_transactions(raw: DataFrame, spec: FenceSpec = FenceSpec()) -> DataFrame:
+    """The audited clean line table, rules applied in their fixed order (see ``clean_with_report``)."""
+    return clean_with_report(raw, spec)[0]
 
 
 def cleaning_report(raw: DataFrame, spec: FenceSpec = FenceSpec()) -> DataFrame:
-    """One-row audit record of a cleaning run.
+    """One-row audit record of a cleaning run."""
+    return clean_with_report(raw, spec)[1]
 
-    The raw rows are grouped once on the eight line columns; every count comes
-    from that grouped table, which Spark computes once and reuses.
-    """
-    grouped = raw.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    fences = price_fences(grouped, spec=spec)
-    counts = grouped.agg(
-        F.sum("_copies").alias("rows_in"),
+
+def _audit(lines: DataFrame, fences: DataFrame) -> DataFrame:
+    """Rows in and out and the rows each rule touched, in one pass over the distinct lines."""
+    price, outside = F.col("unit_price"), fences.select("lower_fence", "upper_fence")
+    counts = lines.crossJoin(F.broadcast(outside)).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity_rows_fixed"),
         F.count_if(F.col("region").isNull()).alias("null_regions"),
+        F.count_if((price < F.col("lower_fence")) | (price > F.col("upper_fence"))).alias("outliers_capped"),
     )
-    outside = count_outside(grouped, fences)
-    rows_in = F.coalesce(F.col("rows_in"), F.lit(0)).cast("bigint")
-    return counts.crossJoin(outside).select(
-        rows_in.alias("rows_in"),
-        F.col("rows_out").cast("bigint"),
-        (rows_in - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
-        F.col("negative_quantity_rows_fixed").cast("bigint"),
-        F.create_map(F.lit("region"), F.col("null_regions").cast("bigint")).alias("nulls_filled"),
-        (F.col("n_capped_low") + F.col("n_capped_high")).cast("bigint").alias("outliers_capped"),
-        F.when(rows_in == 0, F.lit(0.0))
-         .otherwise(F.lit(100.0) * (F.lit(1.0) - F.col("rows_out") / rows_in)).alias("pct_removed"),
-    )
+    rows_in, rows_out = F.col("rows_in"), F.col("rows_out")
+    return counts.select(
+        rows_in, rows_out, (rows_in - rows_out).alias("duplicates_removed"), "negative_quantity_rows_fixed",
+        F.create_map(F.lit("region"), F.col("null_regions")).alias("nulls_filled"), "outliers_capped",
+        F.when(rows_in == 0, F.lit(0.0)).otherwise(F.lit(100.0) * (F.lit(1.0) - rows_out / rows_in)).alias("pct_removed"))
 
 
 def cap_outliers_report(raw: DataFrame, spec: FenceSpec = FenceSpec()) -> DataFrame:
     """One row: the exact price quartiles and fences and how many lines they cap."""
-    deduped = dedup_exact(raw)
-    fences = price_fences(deduped, spec=spec)
-    counts = count_outside(deduped, fences)
+    lines = distinct_lines(raw)
+    fences = price_fences(lines, spec=spec)
+    counts = count_outside(lines, fences)
     return fences.crossJoin(counts).withColumn(
         "outliers_capped", F.col("n_capped_low") + F.col("n_capped_high"))
 
@@ -204,9 +217,7 @@ def _known_ids(master: DataFrame, column: str, flag: str) -> DataFrame:
     They are written first: Spark splits a hot key's partition only where both
     sides are shuffled and sorted for the join itself.
     """
-    path = scratch_path(master.sparkSession, "known-ids")
-    master.select(column).distinct().write.parquet(path)
-    return master.sparkSession.read.parquet(path).withColumn(flag, F.lit(True))
+    return written(master.select(column).distinct(), "known-ids").withColumn(flag, F.lit(True))
 
 
 def orphan_order_lines(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

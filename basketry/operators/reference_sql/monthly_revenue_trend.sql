@@ -1,16 +1,9 @@
-, per_order AS (
-    SELECT order_year_month, order_id, customer_id, sum(line_revenue) AS amount FROM purchase_lines GROUP BY ALL
+, monthly AS (
+    SELECT order_year_month AS month, sum(line_revenue) AS revenue, count(DISTINCT order_id) AS orders,
+           count(DISTINCT customer_id) AS active_customers
+    FROM purchase_lines GROUP BY order_year_month
 ),
-months AS (
-    SELECT row_number() OVER (ORDER BY order_year_month) AS nr, order_year_month AS month, sum(amount) AS revenue,
-           count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS active_customers
-    FROM per_order GROUP BY order_year_month
-),
-compared AS (
-    SELECT m.*, 100.0 * (m.revenue - b.revenue) / nullif(b.revenue, 0) AS growth
-    FROM months m LEFT JOIN months b ON b.nr = m.nr - 1
-)
-SELECT month, revenue, orders, active_customers,
-       sign(revenue) * floor(abs(revenue / orders) * 100 + 0.5) / 100 AS avg_order_value,
-       sign(growth) * floor(abs(growth) * 100 + 0.5) / 100 AS mom_growth_pct
-FROM compared ORDER BY month
+with_previous AS (SELECT *, lag(revenue) OVER (ORDER BY month) AS previous FROM monthly)
+SELECT month, revenue, orders, active_customers, round(revenue / orders, 2) AS avg_order_value,
+       round(100 * (revenue - previous) / nullif(previous, 0), 2) AS mom_growth_pct
+FROM with_previous ORDER BY month

@@ -10,17 +10,16 @@ from basketry.plans import inputs
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean line table and its audit record, and return the table."""
-    raw = inputs.raw_lines(spark, data_dir)
-    clean = inputs.replaced(spark, data_dir, "clean_lines", ops.clean_transactions(raw))
-    inputs.report(spark, data_dir, "cleaning_report", ops.cleaning_report(raw))
-    return clean
+    clean, report = ops.clean_with_report(inputs.raw_lines(spark, data_dir))
+    inputs.report(spark, data_dir, "cleaning_report", report)
+    return inputs.replaced(spark, data_dir, "clean_lines", clean)
 
 
 def write_clean_transactions(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Clean the raw export, replace the clean table at ``out_path`` and return the audit record."""
-    raw = inputs.raw_lines(spark, data_dir)
-    ops.clean_transactions(raw).write.mode("overwrite").parquet(out_path)
-    return ops.cleaning_report(raw)
+    clean, report = ops.clean_with_report(inputs.raw_lines(spark, data_dir))
+    clean.write.mode("overwrite").parquet(out_path)
+    return report
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

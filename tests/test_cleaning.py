@@ -87,3 +87,13 @@ def test_split_orphans_writes_quarantine_and_keeps_matches(spark, tiny_dir, tmp_
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert kept.count() + quarantined.count() == raw.count()
     assert kept.join(custs.select("customer_id"), "customer_id", "left_anti").count() == 0
+
+
+def test_interpolated_quartiles_and_an_export_without_prices(spark):
+    lines = lambda prices: raw_lines(spark, [(i, "C1", "2024-01-01", "P1", "Books", 1, p, "N") for i, p in enumerate(prices)])
+    found = cl.cap_outliers_report(lines([4.0, 1.0, 1.0, 1.0, 9.0, 2.0])).first()
+    assert (found.q1, found.q3) == (1.0, 3.5) and found.outliers_capped == 0
+    for prices in ([], [None, None]):
+        found = cl.cap_outliers_report(lines(prices)).first()
+        assert found.q1 is None and found.upper_fence is None and found.outliers_capped == 0
+        assert cl.cleaning_report(lines(prices)).first().rows_in == len(prices)
