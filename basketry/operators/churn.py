@@ -1,9 +1,9 @@
 """Churn classifiers on the point-in-time panel, evaluated out of time.
 
-Preprocessing statistics come from training rows only and are written into a
-``SQLTransformer`` statement, so the saved ``PipelineModel`` carries its own
-preprocessing. Candidates are fitted as concurrent Spark jobs; only model
-parameters and one-row metrics reach the driver.
+Preprocessing statistics come from training rows only; the saved
+``PipelineModel`` carries them with the model. Logistic regression is Spark's;
+forests and boosted trees come from ``operators/trees``, where one fit serves many
+candidates. Only model parameters and one-row metrics reach the driver.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from __future__ import annotations
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numeric import round_half_away
 from basketry.operators import metrics as ev
+from basketry.operators.trees import Boosting, fit_boosted, fit_forest
 from basketry.schemas import CHURN_CATEGORICAL_FEATURES, CHURN_NUMERIC_FEATURES
 
 FAMILIES = ("logistic_regression", "random_forest", "gradient_boosting")
 BASELINE = "baseline_majority_class"
 LABEL = "future_churn"
-MAX_TREE_DEPTH = 30  # Spark's limit; stands for "unlimited" depth
-ROWS_PER_PARTITION = 50_000
-RF_NODE_MEMORY_MB = 2048  # memory for node statistics per pass when growing forests
+MAX_TREE_DEPTH = 30  # stands for "unlimited" depth
 
 
 def candidate_grid() -> list[tuple[str, int, dict]]:
@@ -58,61 +57,43 @@ def params_text(params: dict) -> str:
 
 @dataclass
 class Preprocessor:
-    """Training-fitted z-scores of the numerics and one-hot levels of the categoricals."""
-    means: dict[str, float]
-    stds: dict[str, float]
-    levels: dict[str, list] = field(default_factory=dict)
+    """Training-fitted z-scores of the numerics and one-hot levels of the categoricals, as pipeline ``stages``."""
+    stages: list
 
     def feature_names(self) -> list[str]:
-        names = list(CHURN_NUMERIC_FEATURES)
-        for c in CHURN_CATEGORICAL_FEATURES:
-            names += [f"{c}_{'None' if v is None else v}" for v in self.levels[c]]
-        return names
-
-    def expressions(self) -> list[str]:
-        """SQL expressions of the feature values, in feature order."""
-        out = []
-        for c in CHURN_NUMERIC_FEATURES:
-            m, s = self.means[c], self.stds[c]
-            centred = f"(CAST({c} AS DOUBLE) - ({m!r}D))"
-            out.append(f"{centred} / ({s!r}D)" if s and s > 0 else centred)
-        for c in CHURN_CATEGORICAL_FEATURES:
-            for v in self.levels[c]:
-                if v is None:
-                    out.append(f"CAST({c} IS NULL AS DOUBLE)")
-                else:
-                    lit = "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-                    out.append(f"CAST(coalesce({c} = {lit}, false) AS DOUBLE)")
-        return out
-
-    def sql(self) -> str:
-        cols = ", ".join(f"{e} AS _f{i}" for i, e in enumerate(self.expressions()))
-        return f"SELECT *, {cols} FROM __THIS__"
-
-    def stages(self) -> list:
-        n = len(self.expressions())
-        return [SQLTransformer(statement=self.sql()),
-                VectorAssembler(inputCols=[f"_f{i}" for i in range(n)], outputCol="features")]
+        levels = self.stages[1].labelsArray
+        return CHURN_NUMERIC_FEATURES + [f"{c}_{v[1:] if v[0] == '0' else None}" for c, found in zip(CHURN_CATEGORICAL_FEATURES, levels) for v in found]
 
 
 def fit_preprocessor(train: DataFrame) -> Preprocessor:
-    """Means and population deviations of the numerics and sorted levels (null last) of the categoricals."""
+    """Means and population deviations of the numerics and sorted levels (null last) of the categoricals.
+
+    Levels are kept as an index table and encoded as sparse vectors, so thousands of
+    them cost no more per row than one. One that training lacks gives zeros.
+    """
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in CHURN_NUMERIC_FEATURES],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in CHURN_NUMERIC_FEATURES]).first()
-    levels = {}
-    for c in CHURN_CATEGORICAL_FEATURES:
-        vals = [r[0] for r in train.select(c).distinct().collect()]
-        levels[c] = sorted(v for v in vals if v is not None) + ([None] if None in vals else [])
-    return Preprocessor(
-        means={c: float(stats[f"m_{c}"] or 0.0) for c in CHURN_NUMERIC_FEATURES},
-        stds={c: float(stats[f"s_{c}"] or 0.0) for c in CHURN_NUMERIC_FEATURES},
-        levels=levels)
+    numerics = [f"(CAST({c} AS DOUBLE) - ({float(stats[f'm_{c}'] or 0.0)!r}D)) / ({float(stats[f's_{c}'] or 0.0) or 1.0!r}D) AS _z_{c}"
+                for c in CHURN_NUMERIC_FEATURES]
+    # '1' sorts after every level, which begin with '0'.
+    levels = [f"coalesce(concat('0', {c}), '1') AS _level_{c}" for c in CHURN_CATEGORICAL_FEATURES]
+    named = lambda kind: [f"_{kind}_{c}" for c in CHURN_CATEGORICAL_FEATURES]
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(numerics + levels)} FROM __THIS__")]
+    keyed = stages[0].transform(train)
+    stages.append(StringIndexer(inputCols=named("level"), outputCols=named("index"), stringOrderType="alphabetAsc", handleInvalid="keep").fit(keyed))
+    stages.append(OneHotEncoder(inputCols=named("index"), outputCols=named("hot")).fit(stages[1].transform(keyed)))
+    stages.append(VectorAssembler(inputCols=[*(f"_z_{c}" for c in CHURN_NUMERIC_FEATURES), *named("hot")], outputCol="features"))
+    return Preprocessor(stages)
+
+
+def with_features(rows: DataFrame, prep: Preprocessor) -> DataFrame:
+    """Rows with their feature vector (``features``)."""
+    return PipelineModel(stages=prep.stages).transform(rows.drop("features")).select(*(c for c in rows.columns if c != "features"), "features")
 
 
 def preprocess(rows: DataFrame, prep: Preprocessor) -> DataFrame:
     """Rows with their feature array (``features``)."""
-    exprs = prep.expressions()
-    return rows.withColumn("features", F.array(*[F.expr(e) for e in exprs]))
+    return with_features(rows, prep).withColumn("features", vector_to_array("features"))
 
 
 def class_weights(train: DataFrame) -> DataFrame:
@@ -129,46 +110,35 @@ def with_weights(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(w), F.col(LABEL).cast("int") == F.col("_lbl")).drop("_lbl")
 
 
-def make_estimator(family: str, params: dict, weight_sum: float | None, seed: int = 42):
-    """The Spark estimator of a candidate.
+def fit_logistic(rows: DataFrame, C: float):
+    """Class-balanced logistic regression that minimises ``C·Σ w·loss + |b|²/2``.
 
-    Logistic regression minimises ``C·Σ w·loss + |b|²/2``; Spark minimises
-    ``Σ w·loss / Σw + regParam·|b|²/2``, so ``regParam = 1 / (C·Σw)``.
+    Spark minimises ``Σ w·loss / Σw + regParam·|b|²/2``, so ``regParam = 1 / (C·Σw)``.
     """
-    if family == "logistic_regression":
-        return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                  regParam=1.0 / (params["C"] * weight_sum), elasticNetParam=0.0,
-                                  standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10)
-    if family == "random_forest":
-        depth = params["max_depth"] or MAX_TREE_DEPTH
-        # Larger node groups and cached node ids cut the number of passes over
-        # the data for deep trees; they do not change the trees grown.
-        return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                      numTrees=params["n_estimators"], maxDepth=depth, seed=seed,
-                                      maxMemoryInMB=RF_NODE_MEMORY_MB, cacheNodeIds=True)
-    if family == "gradient_boosting":
-        return GBTClassifier(featuresCol="features", labelCol="label", maxIter=params["n_estimators"],
-                             stepSize=params["learning_rate"], maxDepth=params["max_depth"], seed=seed)
-    raise ValueError(f"unknown model family {family!r}")
+    weighted = with_weights(rows.withColumn("label", F.col(LABEL).cast("double")))
+    weight_sum = float(weighted.agg(F.sum("weight")).first()[0])
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                              regParam=1.0 / (C * weight_sum), elasticNetParam=0.0,
+                              standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10).fit(weighted)
 
 
-def in_fixed_order(rows: DataFrame) -> DataFrame:
-    """The same rows in the same partitions and order, however they are stored; tree fits sample rows by position."""
-    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
-    return rows.repartition(parts, "customer_id").sortWithinPartitions("customer_id", "T0")
+def _forest(rows: DataFrame, trees: int, depth: int | None):
+    return fit_forest(rows, LABEL, F.xxhash64("customer_id", "T0"), trees, depth or MAX_TREE_DEPTH)
 
 
 def fit_candidate(train: DataFrame, prep: Preprocessor, family: str, params: dict) -> PipelineModel:
-    """Fit preprocessing plus one candidate on ``train`` (weights for LR and RF only)."""
-    rows = train.withColumn("label", F.col(LABEL).cast("double"))
-    weight_sum = None
-    if family in ("logistic_regression", "random_forest"):
-        rows = with_weights(rows)
-        weight_sum = float(rows.agg(F.sum("weight")).first()[0])
-    if family != "logistic_regression":
-        rows = in_fixed_order(rows)
-    est = make_estimator(family, params, weight_sum)
-    return Pipeline(stages=[*prep.stages(), est]).fit(rows)
+    """Preprocessing and one candidate fitted on ``train`` (classes are balanced for all but boosting)."""
+    rows = with_features(train, prep)
+    if family == "logistic_regression":
+        model = fit_logistic(rows, params["C"])
+    elif family == "random_forest":
+        model = _forest(rows, params["n_estimators"], params["max_depth"])
+    elif family == "gradient_boosting":
+        settings = Boosting(params["n_estimators"], params["learning_rate"], params["max_depth"])
+        model = fit_boosted(rows, LABEL, [settings], logistic=True)[0]
+    else:
+        raise ValueError(f"unknown model family {family!r}")
+    return PipelineModel(stages=[*prep.stages, model])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -213,65 +183,55 @@ def exact_auc(scored: DataFrame) -> float | None:
     return ev.roc_auc(eval_frame(scored)).first()["roc_auc"]
 
 
-def prefix_scores(model: PipelineModel, rows: DataFrame, n_trees: int) -> DataFrame:
-    """Scores of the boosting model made of the first ``n_trees`` trees of ``model``.
+def candidate_scores(train: DataFrame, val: DataFrame, family: str, candidates: list[dict]) -> list[DataFrame]:
+    """``label`` and ``score`` of the validation rows for each candidate of one family; both tables have ``features``.
 
-    Spark boosting without subsampling is sequential and seeded, so a model
-    fitted with fewer rounds (same rate, depth and seed) is exactly this
-    prefix; its class-1 probability is ``1 / (1 + exp(-2·margin))``.
+    The largest forest contains all others: fewer trees are its first ones, and a
+    shallower tree is a deeper one cut off. Boosted models of fewer rounds are the
+    first trees of longer ones, and all of them grow together.
     """
-    gbt = model.stages[-1]
-    out = PipelineModel(stages=model.stages[:-1]).transform(
-        rows.drop("features", "label", "weight", "prediction", "probability", "rawPrediction"))
-    weights = gbt.treeWeights[:n_trees]
-    for i, tree in enumerate(gbt.trees[:n_trees]):
-        out = tree.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
-    margin = F.lit(0.0)
-    for i, w in enumerate(weights):
-        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
-    p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-    return out.withColumn("score", p1).withColumn("prediction", (F.col("score") > 0.5).cast("int")) \
-        .drop(*[f"_t{i}" for i in range(n_trees)])
+    label = F.col(LABEL).cast("int").alias("label")
+    if family == "logistic_regression":
+        models = [fit_logistic(train, p["C"]) for p in candidates]
+        return [m.transform(val).select(label, vector_to_array("probability")[1].alias("score")) for m in models]
+    if family == "random_forest":
+        cuts = [(p["n_estimators"], p["max_depth"] or MAX_TREE_DEPTH) for p in candidates]
+        model = _forest(train, max(n for n, _ in cuts), max(d for _, d in cuts))
+        parts = {model: dict(enumerate(cuts))}
+    else:
+        kinds = sorted({(p["learning_rate"], p["max_depth"]) for p in candidates})
+        own = [{k: p["n_estimators"] for k, p in enumerate(candidates) if (p["learning_rate"], p["max_depth"]) == kind} for kind in kinds]
+        models = fit_boosted(train, LABEL, [Boosting(max(o.values()), *kind) for o, kind in zip(own, kinds)], logistic=True)
+        parts = {m: {k: (rounds, kind[1]) for k, rounds in o.items()} for m, o, kind in zip(models, own, kinds)}
+    found = {}
+    for model, cuts in parts.items():
+        scored = val.select(label, model.scores(val, list(cuts.values())).alias("scores")).cache()
+        found |= {k: scored.select("label", F.col("scores")[i].alias("score")) for i, k in enumerate(cuts)}
+    return [found[k] for k in range(len(candidates))]
 
 
 def grid_search(train: DataFrame, val: DataFrame, prep: Preprocessor,
                 grid: list[tuple[str, int, dict]] | None = None, parallelism: int = 4) -> list[dict]:
     """Fit every candidate on ``train`` and score its exact ROC-AUC on ``val``.
 
-    Boosting candidates that differ only in the number of rounds share one
-    fit of the longest; the shorter ones are scored from its tree prefix.
-    Returns one dict per candidate with ``selected`` set on each family's
-    best (the earliest candidate on a tie).
+    Families are fitted side by side, each in as few fits as it needs. Returns one
+    dict per candidate with ``selected`` set on each family's best (the earliest
+    candidate on a tie).
     """
     grid = grid or candidate_grid()
-    longest: dict[tuple, int] = {}
-    for family, _, params in grid:
-        if family == "gradient_boosting":
-            key = (params["learning_rate"], params["max_depth"])
-            longest[key] = max(longest.get(key, 0), params["n_estimators"])
-    jobs = [g for g in grid if g[0] != "gradient_boosting"
-            or g[2]["n_estimators"] == longest[(g[2]["learning_rate"], g[2]["max_depth"])]]
-
-    def run(item):
-        family, idx, params = item
-        model = fit_candidate(train, prep, family, params)
-        found = {(family, idx): exact_auc(score(model, val))}
-        if family == "gradient_boosting":
-            for fam2, idx2, p2 in grid:
-                if fam2 == family and idx2 != idx and p2["learning_rate"] == params["learning_rate"] \
-                        and p2["max_depth"] == params["max_depth"]:
-                    found[(fam2, idx2)] = exact_auc(prefix_scores(model, val, p2["n_estimators"]))
-        return found
-
+    train, val = with_features(train, prep).cache(), with_features(val, prep).cache()
+    families = {f: [p for name, _, p in grid if name == f] for f in dict.fromkeys(g[0] for g in grid)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = {}
-        for found in pool.map(run, jobs):
-            aucs.update(found)
-    results = [{"family": f, "candidate": i, "params": p, "val_roc_auc": aucs[(f, i)]} for f, i, p in grid]
-    for fam in FAMILIES:
+        scored = pool.map(lambda f: candidate_scores(train, val, f, families[f]), families)
+        frames = [frame for found in scored for frame in found]
+        aucs = list(pool.map(lambda frame: exact_auc(frame.withColumn(LABEL, F.col("label")).withColumn("prediction", F.lit(0))), frames))
+    train.unpersist()
+    val.unpersist()
+    in_order = sorted(grid, key=lambda g: list(families).index(g[0]))
+    found = {(f, i): auc for (f, i, _), auc in zip(in_order, aucs)}
+    results = [{"family": f, "candidate": i, "params": p, "val_roc_auc": found[(f, i)]} for f, i, p in grid]
+    for fam in families:
         rows = [r for r in results if r["family"] == fam]
-        if not rows:
-            continue
         best = max(rows, key=lambda r: (-math.inf if r["val_roc_auc"] is None else r["val_roc_auc"],
                                         -r["candidate"]))
         for r in rows:

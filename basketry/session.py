@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_NAMED: set[str] = set()  # scratch folders of this process
+
 
 def get_spark(app_name: str = "basketry", master: str | None = None,
               conf: dict[str, str] | None = None) -> SparkSession:
@@ -63,7 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    _NAMED.add(path)
+    return path
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
@@ -71,3 +75,12 @@ def written(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this process."""
+    if path not in _NAMED:
+        raise ValueError(f"{path} is not a scratch folder of this process")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    _NAMED.discard(path)

@@ -120,17 +120,33 @@ def test_residual_model_beats_naive_on_weekly_series(spark):
     assert preds.filter("forecast < 0").count() == 0
 
 
-def test_boosting_prefix_scores_equal_a_shorter_fit(spark):
-    rows = _panel(spark, n=600, seed=3).cache()
+def test_grid_equals_separate_fits(spark):
+    rows = _panel(spark, n=900, seed=3).cache()
     train, val = rows.filter("split = 'train'"), rows.filter("split = 'validation'")
     prep = ch.fit_preprocessor(train)
-    long = ch.fit_candidate(train, prep, "gradient_boosting", {"n_estimators": 12, "learning_rate": 0.1,
-                                                                "max_depth": 2})
-    short = ch.fit_candidate(train, prep, "gradient_boosting", {"n_estimators": 5, "learning_rate": 0.1,
-                                                                 "max_depth": 2})
-    a = ch.prefix_scores(long, val, 5).select("customer_id", "score").orderBy("customer_id").collect()
-    b = ch.score(short, val).select("customer_id", "score").orderBy("customer_id").collect()
-    assert all(abs(x.score - y.score) < 1e-12 for x, y in zip(a, b)) and len(a) == len(b)
+    boosted = lambda n, r, d: {"n_estimators": n, "learning_rate": r, "max_depth": d}
+    grid = [("logistic_regression", 0, {"C": 0.01}), ("logistic_regression", 1, {"C": 1.0}),
+            ("random_forest", 0, {"n_estimators": 5, "max_depth": 3}), ("random_forest", 1, {"n_estimators": 9, "max_depth": None}),
+            ("gradient_boosting", 0, boosted(5, 0.1, 2)), ("gradient_boosting", 1, boosted(12, 0.1, 2)), ("gradient_boosting", 2, boosted(7, 0.3, 3))]
+    found = ch.grid_search(train, val, prep, grid)
+    assert [(r["family"], r["candidate"], r["params"]) for r in found] == grid
+    for r in found:
+        alone = ch.exact_auc(ch.score(ch.fit_candidate(train, prep, r["family"], r["params"]), val))
+        assert abs(alone - r["val_roc_auc"]) < 1e-12, r
+        rivals = [x for x in found if x["family"] == r["family"]]
+        assert r["selected"] == (r is max(rivals, key=lambda x: (x["val_roc_auc"], -x["candidate"])))
+
+
+def test_thousands_of_levels(spark):
+    rows = _panel(spark, n=300, seed=5).drop("region")
+    levels = spark.range(20_000).select(F.format_string("r%05d", "id").alias("region"))
+    train = rows.crossJoin(levels.limit(1)).unionByName(rows.limit(1).drop("region").crossJoin(levels))
+    prep = ch.fit_preprocessor(train)
+    names = prep.feature_names()
+    assert len(names) == len(CHURN_NUMERIC_FEATURES) + 3 + 20_000 and names[-1] == "region_r19999"
+    some = rows.limit(1).drop("region").crossJoin(spark.createDataFrame([("r00007",), ("unseen",), (None,)], "region string"))
+    found = [[names[i] for i in r.features.indices if names[i].startswith("region")] for r in ch.with_features(some, prep).collect()]
+    assert sorted(found) == [[], [], ["region_r00007"]]
 
 
 def test_logistic_regression_reaches_the_stated_optimum(spark):
