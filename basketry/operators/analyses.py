@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.numeric import round_half_away, safe_div
+from basketry.schemas import LINE_COLUMNS
 
 
 def purchases(clean: DataFrame) -> DataFrame:
@@ -264,3 +265,62 @@ def rfm_cross_check(sql_rfm: DataFrame, features: DataFrame) -> DataFrame:
               .when(same, "match").otherwise("mismatch"))
     return joined.select("customer_id", "recency_days", "feature_recency_days", "frequency", "feature_frequency",
                          "monetary", "feature_monetary", status.alias("status"))
+
+
+def return_reconciliation(clean: DataFrame) -> DataFrame:
+    """Purchases and returns of every order and product that has a return.
+
+    ``unmatched`` returns have no purchase in their order and are likely sign
+    errors; an ``excess`` takes back more units than were sold.
+    """
+    bought, returned = ~F.col("is_return"), F.col("is_return")
+    total = lambda column, rows: F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
+    pairs = clean.groupBy("order_id", "product_id").agg(
+        total("quantity", bought).alias("purchased_units"), total("quantity", returned).alias("returned_units"),
+        total("line_revenue", bought).cast("double").alias("gross_revenue"), (-total("line_revenue", returned)).cast("double").alias("refunded_revenue"),
+        F.count_if(bought).alias("purchases"), F.count_if(returned).alias("returns"))
+    status = F.when(F.col("purchases") == 0, "unmatched").when(F.col("returned_units") > F.col("purchased_units"), "excess").otherwise("matched")
+    return pairs.where("returns > 0").select(
+        "order_id", "product_id", "purchased_units", "returned_units", "gross_revenue", "refunded_revenue",
+        (F.col("gross_revenue") - F.col("refunded_revenue")).alias("net_revenue"), status.alias("status"))
+
+
+def products_bought_together(clean: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with support, confidence both ways and lift.
+
+    Pairs are counted per task before they are shuffled, and adaptive execution
+    splits the join where one order is very large.
+    """
+    held = clean.where(~F.col("is_return")).select("order_id", "product_id").distinct()
+    orders = held.agg(F.count_distinct("order_id").alias("N"))
+    single = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    a, b = (held.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    together, alone = F.col("orders_together"), F.col("orders_a") * F.col("orders_b")
+    return pairs.crossJoin(orders).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", (together / F.col("N")).alias("support"),
+        (together / F.col("orders_a")).alias("confidence_ab"), (together / F.col("orders_b")).alias("confidence_ba"),
+        (together * F.col("N") / alone).alias("lift"))
+
+
+def revenue_restatements(raw: DataFrame) -> DataFrame:
+    """How each order month's gross revenue grew with every nightly export; a line counts on the first day it was exported."""
+    first = raw.groupBy(*LINE_COLUMNS).agg(F.min("exported_at").alias("first"))
+    days = first.where("quantity >= 0").groupBy(
+        F.date_format("order_date", "yyyy-MM").alias("order_month"), F.to_date("first").alias("export_date")).agg(
+        F.count("*").alias("lines_added"), F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias("revenue_added"))
+    month = Window.partitionBy("order_month")  # at most one row per export day
+    known = F.sum("revenue_added").over(month.orderBy("export_date"))
+    return days.withColumns({"known_revenue": known, "known_share": F.try_divide(known, F.sum("revenue_added").over(month))})
+
+
+def keyed_price_repair(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw lines with prices that were keyed 10 or 100 times too high brought back near the catalogue price."""
+    listed = products.select("product_id", F.col("list_price").alias("_list"))
+    ratio = F.when((F.col("unit_price") > 0) & (F.col("_list") > 0), F.col("unit_price") / F.col("_list"))
+    factor = F.when(ratio * ratio > 1000, 100).when(ratio * ratio > 10, 10).otherwise(1)
+    joined = raw.join(listed, "product_id", "left").withColumns({"keyed_price": F.col("unit_price"), "factor": factor})
+    repaired = F.when(F.col("factor") > 1, round_half_away(F.col("keyed_price") / F.col("factor"), 2)).otherwise(F.col("keyed_price"))
+    return joined.withColumn("unit_price", repaired).select(*raw.columns, "keyed_price", "factor")

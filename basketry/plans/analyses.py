@@ -67,3 +67,23 @@ def rfm_sql_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketry.plans.customers import current_customer_features
     clean = inputs.clean_lines(spark, data_dir)
     return ops.rfm_cross_check(ops.rfm_raw_components(clean), current_customer_features(spark, data_dir))
+
+
+def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.return_reconciliation(inputs.clean_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.products_bought_together(inputs.clean_lines(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.revenue_restatements(inputs.raw_lines(spark, data_dir))
+
+
+def keyed_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired lines, which cleaning can read like the export, and how many lines each factor changed."""
+    repaired = ops.keyed_price_repair(inputs.raw_lines(spark, data_dir), inputs.products(spark, data_dir))
+    repaired = inputs.replaced(spark, data_dir, "repaired_lines", repaired)
+    inputs.report(spark, data_dir, "price_repairs", repaired.groupBy("factor").count())
+    return repaired

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,7 +121,7 @@ def _grid(spark: SparkSession, ps: PanelSplits) -> list[dict]:
     """Grid-search results for a panel, computed once per application and data folder."""
     if ps.key not in _GRID_MEMO:
         _GRID_MEMO[ps.key] = ch.grid_search(ps.train, ps.val, ch.fit_preprocessor(ps.train),
-                                            parallelism=max(2, spark.sparkContext.defaultParallelism))
+                                            parallelism=len(ch.FAMILIES))
     return [dict(r) for r in _GRID_MEMO[ps.key]]
 
 
@@ -185,6 +186,8 @@ def train_churn_models(spark: SparkSession, data_dir: str, out_dir: str, select_
         .coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "champion_info"))
     sizes = {r["split"]: r["n"] for r in ps.rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     test_t0 = ps.splits.filter(F.col("split") == "test").agg(F.min("T0"), F.max("T0")).first()
+    curves = [ev.roc_curve(ch.eval_frame(s), family) for family, (_, s, _) in models.items()]
+    reduce(DataFrame.union, curves).write.mode("overwrite").parquet(os.path.join(out_dir, "roc_curves"))
     cm = ev.confusion_matrix(ch.eval_frame(scored)).collect()
     report = ev.classification_report(ch.eval_frame(scored)).collect()
     document = {
@@ -201,6 +204,8 @@ def train_churn_models(spark: SparkSession, data_dir: str, out_dir: str, select_
         "classification_report": [r.asDict() for r in report],
     }
     write_json_document(spark, document, os.path.join(out_dir, "churn_model_metrics.json"))
+    for _, table, _ in models.values():
+        table.unpersist()
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
@@ -233,6 +238,11 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank int, feature string, importance double")
 
 
+def churn_model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of every trained model on the test rows, kept with the training run."""
+    return spark.read.parquet(os.path.join(ensure_trained(spark, data_dir), "roc_curves"))
+
+
 def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted churn risk and predicted churners of every named customer segment."""
     segments = customer_segments(spark, data_dir).select("customer_id", "segment")

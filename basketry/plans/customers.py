@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry import schemas
+from basketry.operators import cleaning as cl
 from basketry.operators import features as fe
 from basketry.operators import panel as pn
 from basketry.plans import inputs
+from basketry.session import written
+from basketry.sources.files import csv_scan, csv_sink
 
 
 def customer_features_as_of(spark: SparkSession, data_dir: str, obs_date: dt.date | str | None = None,
@@ -34,6 +39,15 @@ def publish_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
+def customer_features_from_csv(spark: SparkSession, lines_path: str, customers_path: str, out_dir: str) -> DataFrame:
+    """From CSV files of order lines and customers to ``clean_lines`` and ``customer_features`` as CSV under ``out_dir``."""
+    clean = written(cl.clean_transactions(csv_scan(spark, lines_path, schemas.RAW_LINES)), "clean-lines")
+    csv_sink(clean, os.path.join(out_dir, "clean_lines"))
+    features = fe.current_customer_features(clean, csv_scan(spark, customers_path, schemas.CUSTOMERS))
+    csv_sink(features, os.path.join(out_dir, "customer_features"))
+    return csv_scan(spark, os.path.join(out_dir, "customer_features"), features.schema)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_customer_features(spark, data_dir).select(
         "customer_id", "recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score")

@@ -65,6 +65,12 @@ def materialised(spark: SparkSession, name: str, data_dir: str, build: Callable[
     return spark.read.parquet(path)
 
 
+def provide(spark: SparkSession, name: str, data_dir: str, path: str) -> DataFrame:
+    """Let later jobs of this application read the table at ``path`` where they would build ``name`` anew."""
+    _MATERIALISED[(spark.sparkContext.applicationId, name, os.path.abspath(data_dir), source_version(spark, data_dir))] = path
+    return spark.read.parquet(path)
+
+
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where jobs keep the output ``name`` of a data folder; every run replaces it."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -14,8 +14,8 @@ micro-batch is handled in ``foreachBatch``:
 
 No watermark is used: a line is counted however late it arrives. The
 stream's checkpoint records which files each batch read, so a restart neither
-skips nor repeats input. Batches are expected in export order, which is how
-the file source lists a nightly export folder.
+skips nor repeats input. Batches may come in any order: a copy that was exported
+earlier than the one known is added too, and readers take the earliest.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def new_distinct_lines(batch: DataFrame, lines_path: str, batch_id: int) -> DataFrame:
-    """Distinct lines of the batch that the line table does not hold yet."""
+def new_distinct_lines(batch: DataFrame, lines_path: str, batch_id: int, or_earlier: bool = False) -> DataFrame:
+    """Distinct lines of the batch that the line table does not hold yet (``or_earlier``: or only with a later export time)."""
     spark = batch.sparkSession
     distinct = batch.groupBy(*LINE_COLUMNS).agg(F.min("exported_at").alias("first_exported_at")) \
         .withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
@@ -73,8 +73,11 @@ def new_distinct_lines(batch: DataFrame, lines_path: str, batch_id: int) -> Data
     if existing is None:
         return distinct
     months = [r[0] for r in distinct.select(MONTH).distinct().collect()]
-    seen = existing.filter(F.col(MONTH).isin(months) & (F.col(BATCH) != batch_id)).select(*LINE_COLUMNS)
-    return distinct.join(seen, _null_safe_keys(distinct, seen), "left_anti")
+    seen = existing.filter(F.col(MONTH).isin(months) & (F.col(BATCH) != batch_id)).select(*LINE_COLUMNS, "first_exported_at")
+    same = _null_safe_keys(distinct, seen)
+    if or_earlier:
+        same &= seen["first_exported_at"] <= distinct["first_exported_at"]
+    return distinct.join(seen, same, "left_anti")
 
 
 def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -85,7 +88,7 @@ def line_table_writer(lines_path: str):
     """``foreachBatch`` handler that appends each new distinct line once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_distinct_lines(batch, lines_path, batch_id).withColumn(BATCH, F.lit(batch_id))
+        new = new_distinct_lines(batch, lines_path, batch_id, or_earlier=True).withColumn(BATCH, F.lit(batch_id))
         _write_partitions(new, lines_path, [MONTH, BATCH])
 
     return handle
@@ -130,7 +133,7 @@ def run_daily_revenue(spark: SparkSession, source: str, lines_path: str, daily_p
 
 def read_line_table(spark: SparkSession, lines_path: str) -> DataFrame:
     """The repeat-free line table: one row per distinct line with its first export time."""
-    return spark.read.parquet(lines_path).select(*LINE_COLUMNS, "first_exported_at")
+    return spark.read.parquet(lines_path).groupBy(*LINE_COLUMNS).agg(F.min("first_exported_at").alias("first_exported_at"))
 
 
 def read_daily_table(spark: SparkSession, daily_path: str) -> DataFrame:

@@ -80,3 +80,13 @@ def test_state_takes_every_export_once(spark):
     final = cs.merge_exports(spark, raw, root).collect()
     assert final == cs.merge_exports(spark, raw, root).collect() and final[0].orders == 6
     assert len(cs.CustomerStateStore(spark, root).merged_batches()) == 3
+
+
+def test_an_earlier_copy_in_a_later_batch_sets_the_first_export(spark, tmp_path):
+    os.makedirs(tmp_path / "exports")
+    paths = ex.job_paths(str(tmp_path / "out"))
+    for name, day in (("e1", "2024-01-09"), ("e2", "2024-01-02"), ("e3", "2024-01-05")):
+        _export(spark, str(tmp_path / "exports"), name, [_line(1, "A", "2024-01-01", 2, None, f"{day} 01:00:00")])
+        ex.run_line_dedup(spark, str(tmp_path / "exports" / "*"), paths["lines"], paths["checkpoint"])
+    found = ex.read_line_table(spark, paths["lines"]).collect()
+    assert [r.first_exported_at for r in found] == [dt.datetime(2024, 1, 2, 1, 0)]
