@@ -81,7 +81,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     empty = {c: F.coalesce(c, F.lit("")) for c in ("role", "text")}
     ordered = turns.select("conv_id", "turn", "role", "text").withColumns(empty)
     ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(render, SEGMENTS)
+    # As text, since pandas rounds large whole numbers in a column with a null.
+    rendered = ordered.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(render, SEGMENTS.replace("conv_id long", "conv_id string"))
+    return rendered.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def conversation_digests(segments: DataFrame) -> DataFrame:
@@ -119,5 +121,6 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         if state:
             yield pd.DataFrame([row()], columns=names)
 
-    return segments.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                        "loss_sha256 string, formatted_chars long")
+    found = segments.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
+        digest, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))

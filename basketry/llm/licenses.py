@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.tables import read_texts
 from basketry.llm.words import NOT_ALNUM
@@ -148,7 +149,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=names)
             yield out.astype({"first_word": "Int64", "last_word": "Int64", "permissive": "boolean"})
 
-    return documents.select("doc_id", "text").mapInPandas(scan, RESULT)
+    # As text, since pandas rounds large whole numbers in a column with a null.
+    found = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(scan, RESULT.replace("doc_id long", "doc_id string"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, read_texts, stored
+from basketry.llm.tables import broadcast_if_small, discard, read_texts, release_shuffles, stored
 from basketry.llm.words import hash_words, mix, text_chunks
 
 HASHES = 128
@@ -138,13 +138,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of the links (``a``, ``b``).
 
     Every round each node takes the smallest label around it, then the label of
-    that label, which halves the distance to go. Tables of all rounds are written,
-    so a lost executor costs no more than the current one.
+    that label, which halves the distance to go. The table of each round is written,
+    so a lost executor costs no more than the current one, and replaces the last.
     """
     both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "next").distinct()
     both = stored(both, "links")
     labels, moved = both.groupBy("node").agg(F.least("node", F.min("next")).alias("component")), True
-    labels = stored(labels, "labels")
+    labels = table = stored(labels, "labels")
     while moved:
         around = both.join(labels.toDF("next", "near"), "next").groupBy("node").agg(F.min("near").alias("near"))
         lower = labels.join(around, "node").select("node", F.least("component", "near").alias("lower"), "component")
@@ -152,7 +152,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         following = lower.join(jump, "lower").select("node", F.least("lower", "jump").alias("component"), (F.least("lower", "jump") < F.col("component")).alias("moved"))
         following = stored(following, "labels")
         moved = not following.where("moved").isEmpty()
-        labels = following.select("node", "component")
+        discard(table)
+        labels, table = following.select("node", "component"), following
+    discard(both)
     return labels
 
 
@@ -177,25 +179,31 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), sets], ["doc_id", "shingles"])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
+        """The pairs whose full sets are similar enough, written."""
         pairs = stored(pairs, "pairs")
         needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
         texts = documents.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
         sets = stored(texts.mapInArrow(collect, "doc_id long, shingles array<long>"), "sets")
         checked = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
         common, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
-        return checked.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(f"100 * common >= {percent} * (sizes - common)").select("a", "b")
+        checked = checked.select("a", "b", common.alias("common"), sizes.alias("sizes")).where(f"100 * common >= {percent} * (sizes - common)").select("a", "b")
+        similar = stored(checked, "links")
+        discard(pairs, needed, sets)
+        release_shuffles(documents.sparkSession)
+        return similar
 
     # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
     # Crowded groups hide some of these in one order, so new orders follow until one shows no further link.
     near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True, percent=percent)
     best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
-    links = stored(linked(best.select((-F.col("best.a")).alias("a"), "b")), "links")
+    links = linked(best.select((-F.col("best.a")).alias("a"), "b"))
     groups = connected_components(links)
     for shift in SHIFTS:
         grouped = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        pairs = forest_neighbours(stored(grouped, "grouped"), nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent)
-        more = stored(linked(pairs.select("a", "b")), "links")
+        grouped = stored(grouped, "grouped")
+        pairs = forest_neighbours(grouped, nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent)
+        more = linked(pairs.select("a", "b"))
+        discard(grouped)
         if more.isEmpty():
             break
         links = links.union(more)

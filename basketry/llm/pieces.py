@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.tables import read_texts
 from basketry.llm.words import mix
@@ -201,7 +202,9 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
                     "pieces": [np.array(i, np.int32) for i in ids],
                 })
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_pieces long, exact boolean, pieces array<int>")
+    # As text, since pandas rounds large whole numbers in a column with a null.
+    found = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, "doc_id string, n_pieces long, exact boolean, pieces array<int>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def default_model() -> str:

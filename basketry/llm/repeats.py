@@ -19,8 +19,9 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, read_texts, stored
+from basketry.llm.tables import broadcast_if_small, read_texts, release_shuffles, stored
 from basketry.llm.words import hash_words, mix, span_hashes, text_chunks
+from basketry.operators.ranking import global_row_number
 
 WIDTH = 20
 ROUNDS = 2
@@ -125,8 +126,8 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                 yield _batch(one=span_hashes(hashes, at, at + WIDTH), two=span_hashes(mix(hashes), at, at + WIDTH, seed=1),
                              doc_id=ids[first + owner], low=at - words[owner])
 
-    some = broadcast_if_small(unsure, rows=100_000)  # its rows hold long lists
-    windows = documents.select("doc_id", "text").join(some, "doc_id").select("doc_id", "text", "ranges")
+    release_shuffles(documents.sparkSession)
+    windows = documents.select("doc_id", "text").join(unsure.hint("merge"), "doc_id").select("doc_id", "text", "ranges")  # long lists: too much to broadcast
     windows = windows.mapInArrow(compare, "one long, two long, doc_id long, low long")
     windows = windows.withColumn("first", F.min(place).over(Window.partitionBy("one", "two"))).where(place > F.col("first"))
     later = judged.where("later").select("doc_id", "low", "high").union(windows.select("doc_id", "low", F.col("low") + 1))
@@ -136,14 +137,27 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     return joined.groupBy("doc_id", "island").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("island")
 
 
+def _told_apart(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with a number of their own as ``doc_id``, in the order of the ids, and the id of each number."""
+    rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "rows")
+    named = rows.select("doc_id", "row").where("doc_id is not null")
+    numbers = stored(global_row_number(named, [F.col("doc_id"), F.col("row")], out="number").withColumnRenamed("doc_id", "own_id"), "numbers")
+    return rows.join(numbers, "row", "left").select(F.col("number").alias("doc_id"), "text"), numbers.select("number", "own_id")
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``n_words`` before and ``n_removed``.
 
     A word goes if a window of 20 words that covers it also starts earlier, by
     doc_id and place. Windows are judged on the texts as they come. Kept words are
     joined by one space; a null text has none. A document without a doc_id has no
-    place in the order: it stays whole, and no other is compared with it.
+    place in the order: it stays whole, and no other is compared with it. Rows that
+    share an id stand one after the other, so the first of equal rows stays whole.
     """
+    if not documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        numbered, numbers = _told_apart(documents)
+        found = remove_repeats(numbered).withColumnRenamed("doc_id", "number").join(numbers, "number", "left")
+        return found.select(F.col("own_id").alias("doc_id"), "text", "n_words", "n_removed")
     ranges = repeated_windows(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
     joined = documents.select("doc_id", "text").join(broadcast_if_small(stored(ranges, "repeats")), "doc_id", "left")
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import scratch_path
+from basketry.session import delete_scratch, scratch_path
 from basketry.sources.tables import table_path
 
 BROADCAST_ROWS = 1_000_000
 BATCH_BYTES = "4m"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -37,7 +39,24 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back, so that nothing before it runs again."""
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+    back = table.sparkSession.read.parquet(path)
+    _FOLDERS[back] = path
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete stored tables that nothing will read any more; pass what ``stored`` returned."""
+    for table in tables:
+        delete_scratch(table.sparkSession, _FOLDERS.pop(table))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now.
+
+    It deletes them when the JVM collects their plans, which a driver with free
+    memory may put off until the disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
