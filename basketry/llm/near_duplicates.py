@@ -22,6 +22,7 @@ from basketry.llm.words import hash_words, mix, text_chunks
 HASHES = 128
 TREES, DEPTH = 16, 16  # trees start at every eighth hash and go sixteen deep
 SHIFTS = (4, 2, 6, 1, 3, 5, 7)  # by which later passes move the start of all trees
+LEAST_PASSES = 4
 NEIGHBOURS, FAR_NEIGHBOURS = 12, 48  # looked at in the first pass, and between groups in later ones
 LEAST_PREFIX = 2
 PERCENT = 80
@@ -193,23 +194,26 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
         return similar
 
     # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
-    # Crowded groups hide some of these in one order, so new orders follow until one shows no further link.
+    # Crowded groups hide some of these in one order, so others follow, and more of them as long as one still adds a link.
     near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True, percent=percent)
     best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
-    links = linked(best.select((-F.col("best.a")).alias("a"), "b"))
-    groups = connected_components(links)
-    for shift in SHIFTS:
-        grouped = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        grouped = stored(grouped, "grouped")
-        pairs = forest_neighbours(grouped, nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent)
-        more = linked(pairs.select("a", "b"))
-        discard(grouped)
-        if more.isEmpty():
+    groups = connected_components(linked(best.select((-F.col("best.a")).alias("a"), "b"))).toDF("doc_id", "group")
+    for passes, shift in enumerate(SHIFTS, 1):
+        grouped = stored(same.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "grouped")
+        similar = linked(forest_neighbours(grouped, nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent).select("a", "b"))
+        # Two groups need one link, however many their members have.
+        member = grouped.select("doc_id", "group")
+        between = similar.join(member.toDF("a", "one"), "a").join(member.toDF("b", "two"), "b")
+        between = stored(between.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct(), "between")
+        found = not between.isEmpty()
+        if found:
+            merged = connected_components(between).toDF("group", "into")
+            groups = stored(member.join(merged, "group", "left").select("doc_id", F.coalesce("into", "group").alias("group")), "groups")
+        discard(grouped, similar, between)
+        if passes >= LEAST_PASSES and not found:
             break
-        links = links.union(more)
-        groups = connected_components(links)
 
-    classes = same.join(groups.toDF("doc_id", "group"), "doc_id", "left").select("n_shingles", "digest", F.coalesce("group", "doc_id").alias("group"))
+    classes = same.join(groups, "doc_id", "left").select("n_shingles", "digest", F.coalesce("group", "doc_id").alias("group"))
     found = signed.select("doc_id", "n_shingles", "digest").join(classes, ["n_shingles", "digest"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
