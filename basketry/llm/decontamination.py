@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found with DataFrame functions only.
 
-A document is examined through windows as long as a benchmark item, laid so that
-a five-word shingle stands where the item has it; no other window can be similar.
+A document is examined through windows as long as a benchmark item. They start at
+a shingle of such items and hold enough of them, in any order, to be similar; a
+window that starts elsewhere loses nothing by starting at its next such shingle.
 Windows and items get 64-bit SimHash fingerprints. These are cut into more blocks
 than bits may differ, so two fingerprints within the radius agree in some block
 and meet in an equality join. The weighted similarity of the shingles then decides.
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import broadcast_if_small, let, read_texts
+from basketry.llm.tables import broadcast_if_small, let, read_texts, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -50,6 +51,11 @@ def _blocks(bits: Column) -> Column:
     return F.array(*(F.struct(F.lit(k).alias("block"), _block(bits, k).alias("value")) for k in range(RADIUS + 1)))
 
 
+def _shared(window: Column, item: Column) -> Column:
+    """Fewest shingles that a window and an item of these sizes share if similar; 0 for a window of unknown size."""
+    return F.when(window > 0, F.ceil(4 * (window + item) / 9)).otherwise(F.ceil(4 * item / 5)).cast("int")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``first_word``, ``similarity``.
 
@@ -60,27 +66,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     items = items.select("item_id", "words", F.size("words").alias("length"), F.least(F.size("words"), F.lit(WORDS)).alias("width"))
-    shingles = items.select("length", "width", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.col("length") - F.col("width") + 1), lambda i: F.array_join(F.slice("words", i, F.col("width")), " "))).alias("offset", "shingle"))
-    shingles = shingles.select(F.xxhash64("shingle").alias("hash"), "length", "width", "offset").distinct()
+    shingles = items.select("length", "width", F.explode(F.transform(
+        F.sequence(F.lit(1), F.col("length") - F.col("width") + 1), lambda i: F.array_join(F.slice("words", i, F.col("width")), " "))).alias("shingle"))
+    shingles = shingles.select(F.xxhash64("shingle").alias("hash"), "length", "width").distinct()
 
     split = documents.select("doc_id", words_of(F.col("text")).alias("words"))
     found = []
     for width in sorted(row[0] for row in items.select("width").distinct().collect()):
         places = split.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
         following = [F.get("words", F.col("at") + k) for k in range(1, width)]
-        places = places.where(F.col("at") <= F.size("words") - width).withColumn("hash", F.xxhash64(F.concat_ws(" ", "word", *following)))
-        hits = places.join(broadcast_if_small(shingles.where(F.col("width") == width)), "hash")
-        start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("length")))
-        found.append(hits.select("doc_id", "length", "width", start.alias("first_word"), F.slice("words", start + 1, F.col("length")).alias("words")))
+        places = places.where(F.col("at") <= F.size("words") - width).select("doc_id", "at", F.xxhash64(F.concat_ws(" ", "word", *following)).alias("hash"))
+        found.append(places.join(broadcast_if_small(shingles.where(F.col("width") == width)), "hash").select("doc_id", "length", "width", "at"))
     if not found:
         return documents.select("doc_id").limit(0).join(benchmark.select("item_id").limit(0)).selectExpr("*", "0 first_word", "0D similarity")
+    hits = reduce(DataFrame.union, found).groupBy("doc_id", "length", "width").agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    hits = stored(hits.where(F.size("hits") >= _shared(F.lit(0), F.col("length") - F.col("width") + 1)), "hits")
+    hits = broadcast_if_small(hits.withColumnRenamed("doc_id", "_doc"))
+    near = split.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    own = F.least(F.size("words"), F.col("length")) - F.col("width") + 1
+    least = _shared(own, F.col("length") - F.col("width") + 1)
+    full = F.filter("hits", lambda at, i: F.get("hits", i + least - 1) < at + own)
+    starts = F.array_distinct(F.transform(full, lambda at: F.greatest(F.lit(0), F.least(at, F.size("words") - F.col("length")))))
+    found = near.select("doc_id", "length", "width", "words", F.explode(starts).alias("first_word"))
+    found = found.withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length")))
 
     def printed(table: DataFrame) -> DataFrame:
         both = let(weighted_shingles(F.col("words"), F.col("width")), lambda h: F.struct(h.alias("hashes"), simhash(h).alias("bits")))
         return table.select("*", F.inline(F.array(both))).drop("words")
 
-    windows = printed(reduce(DataFrame.union, found).distinct())
+    windows = printed(found.distinct())
     windows = windows.select("*", F.inline(_blocks(F.col("bits"))))
     known = printed(items).select("item_id", "length", F.col("hashes").alias("item_hashes"), F.col("bits").alias("item_bits"))
     known = known.select("*", F.inline(_blocks(F.col("item_bits"))))

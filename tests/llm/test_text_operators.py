@@ -1,6 +1,7 @@
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -52,6 +53,37 @@ def test_leaks(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.where("item_id > 4")).count() == 0
 
 
+def test_leaks_equal_a_scan_of_all_windows(spark):
+    """Passages with changed words, or with their parts in another order, at any place of a document."""
+    pick = random.Random(11)
+    items = [prose(pick, n).split() for n in (20, 40, 80, 80)]
+    texts = []
+    for k in range(48):
+        words = list(items[k % 4])
+        cut = pick.randrange(len(words)) if k % 3 else 0
+        words = words[cut:] + words[:cut]
+        for _ in range(k % 5 // 2):
+            words[pick.randrange(len(words))] = "changed"
+        texts.append(prose(pick, pick.choice([0, 1, 30])).split() + words[k % 7 // 5:] + prose(pick, pick.choice([0, 2, 30])).split())
+
+    def bag(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    want = {}
+    for d, words in enumerate(texts):
+        for i, item in enumerate(items):
+            known = bag(item)
+            for start in range(max(1, len(words) - len(item) + 1)):
+                window = bag(words[start:start + len(item)])
+                likeness = (window & known).total() / (window | known).total()
+                if likeness >= 0.8:
+                    want[d, i] = max(likeness, want.get((d, i), 0))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [" ".join(w) for w in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(v, 9) for k, v in want.items()}
+    assert sum(k % 3 > 0 for k, _ in want) > 5
+
+
 @pytest.mark.parametrize("text, names, allowed", [
     ("mit", ["mit"], True), ("gpl-3.0-only or mit", ["gpl-3.0-only", "mit"], True), ("(mit and gpl-2.0-only)", ["mit", "gpl-2.0-only"], False),
     ("mit or gpl-2.0-only and gpl-3.0-only", ["mit", "gpl-2.0-only", "gpl-3.0-only"], True),
