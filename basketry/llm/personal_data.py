@@ -6,6 +6,9 @@ candidate, as is any value assigned to a name like password or token, and booste
 trees judge its form and surroundings. They are fitted on the counts of
 each combination of features over all documents, a table of bounded size. For
 want of labels they learn from candidates that a strict rule recognises.
+
+Texts are searched part by part, cut where no match can reach across, so the work
+for a text grows with its length and not with the square of its matches.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ CREDENTIAL_NAME = CREDENTIAL_WORD + r"""[^=:,;\n]*+[=:]\s*["']?$"""
 PASSWORD_NAME = r"""(?i)(?:passw|passphrase|pwd|secret)[^=:,;\s]*+\s*[=:]\s*["']?$"""
 KNOWN_KEY = r"^(?:AKIA[0-9A-Z]{16}$|gh[pousr]_|xox[abp]-|eyJ)"
 BEFORE = 64  # characters before a token that are looked at for the name it is assigned to
+#: A part of a text, cut after white space that no match and no assignment can span. Text without such a place stays whole.
+PART = r"""(?s).{2000}.*?(?:[^\s0-9().=:"'+-]\s|[^\s=:"']\n)|.+"""
+BLOCK = 64  # spans that are replaced together
 NEAR = 24  # characters before a token in which a credential word counts without an assignment
 ROUNDS, DEPTH, RATE = 20, 3, 0.3
 PRECISION = 0.9
@@ -56,14 +62,28 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as (start, end, match, before), in characters. ``before`` may reach into earlier matches."""
+def _parts(text: Column) -> Column:
+    """Parts of a text as (start, text, before), with the characters before each."""
+    empty = F.expr("cast(array() as array<struct<start:int,text:string,before:string>>)")
+
+    def place(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        start = F.coalesce(last["start"] + F.length(last["text"]), F.lit(0))
+        before = F.coalesce(F.right(last["text"], F.lit(BEFORE)), F.lit(""))
+        return F.concat(done, F.array(F.struct(start.alias("start"), part.alias("text"), before.alias("before"))))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), empty, place)
+
+
+def _matches(part: Column, pattern: str) -> Column:
+    """Matches of a pattern in a part as (start, end, match, before), in characters of the part. ``before`` may reach into earlier matches."""
+    text = part["text"]
     empty = F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)")
 
     def place(done: Column, pair: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
         start = F.coalesce(last["end"], F.lit(0)) + F.length(pair["gap"])
-        before = F.concat(F.coalesce(last["before"], F.lit("")), F.coalesce(last["match"], F.lit("")), pair["gap"])
+        before = F.concat(F.coalesce(last["before"], part["before"]), F.coalesce(last["match"], F.lit("")), pair["gap"])
         span = F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
                         F.right(before, F.lit(BEFORE)).alias("before"))
         return F.concat(done, F.array(span))
@@ -76,9 +96,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), places)
 
 
-def _spans(text: Column, kind: str) -> Column:
+def _spans(part: Column, kind: str) -> Column:
     """Checked matches of one kind as (start, kind, end)."""
-    checked = F.filter(_matches(text, PATTERNS[kind]), lambda m: _holds(kind, m["match"]))
+    checked = F.filter(_matches(part, PATTERNS[kind]), lambda m: _holds(kind, m["match"]))
     return F.transform(checked, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end")))
 
 
@@ -156,14 +176,25 @@ def boost(table: list[Row], names: list[str]) -> Trees:
     return Trees(trees, threshold)
 
 
-def _tokens(text: Column) -> Column:
+def _tokens(part: Column) -> Column:
     """Candidates for credentials: long tokens with a digit, and whatever is assigned to a credential's name."""
-    return F.filter(_matches(text, TOKEN), lambda t: ((F.length(t["match"]) >= 10) & t["match"].rlike("[0-9]")) | t["before"].rlike(CREDENTIAL_NAME))
+    return F.filter(_matches(part, TOKEN), lambda t: ((F.length(t["match"]) >= 10) & t["match"].rlike("[0-9]")) | t["before"].rlike(CREDENTIAL_NAME))
 
 
-def _guarded(text: Column, spans: Column) -> Column:
-    """Skip texts without a digit, which have no spans but e-mail addresses."""
-    return F.when(text.rlike("[0-9]"), spans)
+def _part_spans(part: Column, trees: Trees) -> Column:
+    """All spans of a part as (start, kind, end), in characters of the whole text."""
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    numbers = F.concat(*(_spans(part, kind) for kind in ("ip", "card", "phone")))
+    base = F.concat(F.when(F.contains(part["text"], F.lit("@")), _spans(part, "email")).otherwise(none),
+                    F.when(part["text"].rlike("[0-9]"), numbers).otherwise(none))
+
+    def with_secrets(base: Column) -> Column:
+        secrets = F.filter(_tokens(part), lambda t: (trees.score(_features(t)) >= trees.threshold) & ~F.exists(
+            base, lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])))
+        return F.concat(base, F.transform(secrets, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), t["end"].alias("end"))))
+
+    return F.transform(let(base, with_secrets), lambda s: F.struct(
+        (s["start"] + part["start"]).alias("start"), s["kind"].alias("kind"), (s["end"] + part["start"]).alias("end")))
 
 
 def train_secrets(documents: DataFrame) -> Trees:
@@ -172,8 +203,7 @@ def train_secrets(documents: DataFrame) -> Trees:
     A value without a digit is only sure after a name like password or secret, as
     keys and tokens are often assigned plain words.
     """
-    text = F.col("text")
-    tokens = documents.select(F.explode(_tokens(text)).alias("token"))
+    tokens = documents.select(F.explode(_parts(F.col("text"))).alias("part")).select(F.explode(_tokens(F.col("part"))).alias("token"))
     token = F.col("token")
     named = token["before"].rlike(CREDENTIAL_NAME) & token["match"].rlike("[0-9]")
     sure = named | token["before"].rlike(PASSWORD_NAME) | token["match"].rlike(KNOWN_KEY)
@@ -188,16 +218,10 @@ def find_personal_data(documents: DataFrame, trees: Trees) -> DataFrame:
 
     ``kind`` is a place in ``KINDS``. Spans of one kind never overlap, those of
     different kinds may, but a secret never overlaps another kind. A null text has
-    no spans.
+    no spans. An input column ``spans`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    parts = [F.when(F.contains(text, F.lit("@")), _spans(text, "email")), *(_guarded(text, _spans(text, kind)) for kind in ("ip", "card", "phone"))]
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
-    found = documents.withColumn("_base", F.concat(*(F.coalesce(p, none) for p in parts)))
-    secrets = F.filter(_tokens(text), lambda t: (trees.score(_features(t)) >= trees.threshold) & ~F.exists(
-        "_base", lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])))
-    secrets = F.transform(secrets, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), t["end"].alias("end")))
-    return found.withColumn("spans", F.sort_array(F.concat("_base", F.coalesce(secrets, none)))).drop("_base")
+    parts = _parts(F.coalesce("text", F.lit("")))
+    return documents.withColumn("spans", F.sort_array(F.flatten(F.transform(parts, lambda part: _part_spans(part, trees)))))
 
 
 def redact(documents: DataFrame) -> DataFrame:
@@ -205,13 +229,21 @@ def redact(documents: DataFrame) -> DataFrame:
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
     text = F.col("text")
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        more = F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.get(names, span["kind"]))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), more.alias("text"))
+    def replace(done: Column, some: Column) -> Column:
+        """Go on from ``done`` to the end of some further spans."""
+        def step(inner: Column, span: Column, piece: Column) -> Column:
+            gap = F.substring(piece, inner["at"] - done["at"] + 1, span["start"] - inner["at"])
+            more = F.when(span["start"] >= inner["at"], F.concat(inner["text"], gap, F.get(names, span["kind"]))).otherwise(inner["text"])
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), more.alias("text"))
+
+        piece = F.substring(text, done["at"] + 1, F.array_max(some["end"]) - done["at"])
+        start = F.struct(done["at"].alias("at"), F.lit("").alias("text"))
+        new = let(piece, lambda piece: F.aggregate(some, start, lambda inner, span: step(inner, span, piece)))
+        return let(new, lambda new: F.struct(new["at"].alias("at"), F.concat(done["text"], new["text"]).alias("text")))
 
+    blocks = F.transform(F.sequence(F.lit(1), F.size("spans"), F.lit(BLOCK)), lambda k: F.slice("spans", k, F.lit(BLOCK)))
     rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
+    clean = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace, rest)
     changed = documents.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)).drop("spans")
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else changed
 

@@ -55,6 +55,35 @@ def test_matches_plain_patterns(spark, data_root):
         assert base == plain_spans(row.text or ""), row.text
 
 
+def plain_redaction(text, spans):
+    names, out, at = ["<EMAIL>", "<IP>", "<CARD>", "<PHONE>", "<SECRET>"], "", 0
+    for s in spans:
+        if s.start >= at:
+            out += text[at:s.start] + names[s.kind]
+        at = max(at, s.end)
+    return out + text[at:]
+
+
+def test_long_texts_are_searched_in_parts(spark):
+    """Texts of many parts have the spans of whole texts, wherever the cuts fall, and are redacted the same."""
+    # All personal data here is made up for the test.
+    items = ["4111 1111 1111 1111", "+1 (988) 555-2485", "10.0.0.1", "é😀 word", "a.b+c@mail.example.com", "password=\n  hunter2{}", "+4111111111111111@a.b", "5"]
+    gaps = [" ", "\n", ", ", " - ", "\t", ": ", " words between "]
+    texts = ["".join(items[(i * i + k) % len(items)].format(i) + gaps[(i + i // 7 * k) % len(gaps)] for i in range(1500)) for k in range(12)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(table, train_secrets(table)).cache()
+    clean = {r.doc_id: r.text for r in redact(found).collect()}
+    secrets = 0
+    for row in found.collect():
+        assert ",".join(f"{[*PATTERNS][s.kind]}:{s.start}:{s.end}" for s in row.spans if s.kind < 4) == plain_spans(row.text)
+        assert clean[row.doc_id] == plain_redaction(row.text, row.spans)
+        words = [row.text[s.start:s.end] for s in row.spans if s.kind == 4]
+        secrets += len(words)
+        assert len([w for w in words if w.startswith("hunter2")]) == row.text.count("password=\n  hunter2")
+    assert secrets
+    found.unpersist()
+
+
 def test_credentials_are_added_and_redacted(spark):
     rows = [(i, f"word password=5aaa9ac60b{i:04d}e74b24b, then plainwordswithoutnumbers and building-12-b, a@b.cd", 0) for i in range(50)]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
