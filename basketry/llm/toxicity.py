@@ -174,9 +174,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])], ["bucket", "clean", "toxic"])
 
     counted = texts.select("toxic", "text").mapInArrow(count, "bucket long, clean long, toxic long")
-    counted = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
-    every = counted.set_index("bucket").reindex(range(PADDING + 1), fill_value=0)
-    clean, toxic = every["clean"].to_numpy(float), every["toxic"].to_numpy(float)
+    counted = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    clean, toxic = np.zeros((2, PADDING + 1))
+    clean[counted["bucket"]], toxic[counted["bucket"]] = counted["clean"], counted["toxic"]
     share = toxic[PADDING] / max(1, toxic[PADDING] + clean[PADDING])
     evidence = word_evidence(clean[:-1], toxic[:-1], share)
     unseen = word_evidence(np.maximum(clean[:-1] - 1, 0), toxic[:-1], share), word_evidence(clean[:-1], np.maximum(toxic[:-1] - 1, 0), share)
@@ -192,9 +192,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     trainable = labels.where(F.pmod(rank, F.lit(CALIBRATION_SHARE)) > 0)
     chosen = [trainable.where(F.col("toxic") == kind).orderBy(rank, "doc_id").limit(TRAINING_DOCUMENTS // 2).select("doc_id") for kind in (0, 1)]
     chosen = stored(chosen[0].union(chosen[1]).distinct(), "training")
-    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("toxic", "text").mapInArrow(hashed, "toxic int, rows binary")
-    sample = sample.toPandas().sort_values(["toxic", "rows"], ignore_index=True)
-    model = fit(evidence, [np.frombuffer(r, np.int32).reshape(2, -1) for r in sample["rows"]], sample["toxic"].to_numpy())
+    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("toxic", "text").mapInArrow(hashed, "toxic int, rows binary").toArrow()
+    order = pc.sort_indices(sample, [("toxic", "ascending"), ("rows", "ascending")]).to_numpy()
+    words = [np.frombuffer(r.as_buffer(), np.int32).reshape(2, -1) for r in sample["rows"]]
+    model = fit(evidence, [words[i] for i in order], sample["toxic"].to_numpy()[order])
 
     judges = []
     for other in unseen:
