@@ -166,3 +166,16 @@ def test_logistic_regression_reaches_the_stated_optimum(spark):
     grad_c = C * np.sum(w * (p - y))
     assert np.abs(grad_b).max() < 1e-3 * max(1.0, np.abs(b).max())
     assert abs(grad_c) < 1e-3
+
+
+def test_logistic_regression_takes_as_many_tasks_as_cores(spark):
+    rows = _panel(spark, n=300, seed=5)
+    rows = ch.with_features(rows, ch.fit_preprocessor(rows)).repartition(100).cache()
+    context = spark.sparkContext
+    context.setJobGroup("logistic-fit", "fit")
+    ch.fit_logistic(rows, 0.001)
+    context.setJobGroup("other", "other")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("logistic-fit") for s in tracker.getJobInfo(job).stageIds]
+    passes = [s.numTasks for s in stages if s and s.name.startswith("treeAggregate")]
+    assert passes and max(passes) <= ch.FIT_TASKS_PER_CORE * context.defaultParallelism < 100
