@@ -194,12 +194,13 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
                 words = [WORD.findall(f" {text}") if text else [] for text in texts]
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                known.update(encode_words(list({w for ws in words for w in ws if w not in known}), model))
-                ids = [[i for w in ws for i in known[w]] for ws in words]
+                # As bytes, since a task keeps many words and lists of numbers are far larger.
+                known.update((w, np.array(i, np.int32).tobytes()) for w, i in encode_words(list({w for ws in words for w in ws if w not in known}), model).items())
+                ids = [np.frombuffer(b"".join([known[w] for w in ws]), np.int32) for ws in words]
                 yield pd.DataFrame({
                     "doc_id": some["doc_id"], "n_pieces": [len(i) for i in ids],
-                    "exact": [decode(i, model) == text for i, text in zip(ids, texts)],
-                    "pieces": [np.array(i, np.int32) for i in ids],
+                    "exact": [decode(i.tolist(), model) == text for i, text in zip(ids, texts)],
+                    "pieces": ids,
                 })
 
     # As text, since pandas rounds large whole numbers in a column with a null.
