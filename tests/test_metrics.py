@@ -1,4 +1,5 @@
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -6,6 +7,7 @@ import pandas as pd
 from basketry.operators import metrics as ev
 from basketry.operators import ranking as rk
 from basketry.operators import segmentation as sg
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +47,20 @@ def test_auc_null_without_both_classes(spark):
     assert ev.roc_auc(scored(spark, [0.2, 0.9], [1, 1])).first().roc_auc is None
 
 
+def test_models_ranked_together_get_their_own_metrics(spark):
+    rng = np.random.default_rng(4)
+    own = {name: scored(spark, rng.integers(0, 9, 300) / 9.0, rng.integers(0, 2, 300)) for name in ("b", "a", "c")}
+    own["d"] = scored(spark, [0.2, 0.9], [1, 1])
+    together = reduce(DataFrame.union, [df.withColumn("model", F.lit(name)) for name, df in own.items()])
+    metrics = {r.model: r for r in ev.metrics_by_model(together).collect()}
+    aucs = {r.model: r.roc_auc for r in ev.roc_auc(together, ["model"]).collect()}
+    curves = ev.roc_curves(together).collect()
+    for name, df in own.items():
+        assert metrics[name] == ev.binary_metrics(df, name).first()
+        assert aucs[name] == ev.roc_auc(df).first().roc_auc
+        assert sorted((r for r in curves if r.model == name), key=lambda r: -r.threshold) == ev.roc_curve(df, name).collect()
+
+
 def test_classification_report_golden(spark):
     # A confusion matrix with known report figures: TN 11026, FP 5073, FN 605, TP 2302.
     rows = [(0, 0)] * 11026 + [(0, 1)] * 5073 + [(1, 0)] * 605 + [(1, 1)] * 2302

@@ -137,6 +137,14 @@ def test_grid_equals_separate_fits(spark):
         assert r["selected"] == (r is max(rivals, key=lambda x: (x["val_roc_auc"], -x["candidate"])))
 
 
+def test_one_query_ranks_all_candidates(spark, monkeypatch):
+    rows, ranked, steps = _panel(spark, n=300, seed=6), [], ch.ev.score_steps
+    monkeypatch.setattr(ch.ev, "score_steps", lambda *args: ranked.append(args) or steps(*args))
+    train, val = rows.filter("split = 'train'"), rows.filter("split != 'train'")
+    found = ch.grid_search(train, val, ch.fit_preprocessor(train), [("logistic_regression", k, {"C": c}) for k, c in enumerate((0.01, 0.1, 1.0))])
+    assert len(found) == 3 and len(ranked) == 1
+
+
 def test_thousands_of_levels(spark):
     rows = _panel(spark, n=300, seed=5).drop("region")
     levels = spark.range(20_000).select(F.format_string("r%05d", "id").alias("region"))
