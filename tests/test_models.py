@@ -145,6 +145,13 @@ def test_one_query_ranks_all_candidates(spark, monkeypatch):
     assert len(found) == 3 and len(ranked) == 1
 
 
+def test_class_weights_need_no_join(spark):
+    rows = spark.createDataFrame([("a", 0), ("b", 0), ("c", 0), ("d", 1), ("e", None)], "customer_id string, future_churn int")
+    weighted = ch.with_weights(rows)
+    assert {r.customer_id: r.weight for r in weighted.collect()} == {"a": 5 / 6, "b": 5 / 6, "c": 5 / 6, "d": 2.5}
+    assert "Join" not in weighted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_thousands_of_levels(spark):
     rows = _panel(spark, n=300, seed=5).drop("region")
     levels = spark.range(20_000).select(F.format_string("r%05d", "id").alias("region"))
