@@ -53,6 +53,13 @@ def test_dedup_keeps_case_and_null_differences(spark):
     assert cl.dedup_exact(raw).count() == 3
 
 
+def test_lines_are_grouped_only_after_their_shuffle(spark):
+    raw = raw_lines(spark, [(1, "C1", "2024-01-01", "P1", "Books", 1, 10.0, None)])
+    plan = cl.count_copies(raw)._jdf.queryExecution().executedPlan().toString()
+    grouping, shuffled = plan.split("Exchange")
+    assert "Aggregate" in grouping and "Aggregate" not in shuffled
+
+
 def test_orphans_partition_the_lines(spark, tiny_dir):
     from basketry.plans import inputs
     raw = inputs.raw_lines(spark, tiny_dir)
