@@ -85,6 +85,12 @@ def test_label_edges(spark):
     assert pn.churn_panel(lines, custs, plan).first().future_churn == 1
 
 
+def test_panel_labels_need_no_join(spark):
+    lines = clean_lines(spark, GAPS)
+    panel = pn.panel_rows(lines, customers(spark, [("K7", "regular", "2021-12-24", "West")]), pn.plan_snapshots(lines))
+    assert "Join" not in panel._jdf.queryExecution().executedPlan().toString()
+
+
 def test_snapshot_range_error(spark):
     lines = clean_lines(spark, GAPS[:2])
     try:
