@@ -9,7 +9,8 @@ sets decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from basketry.llm.words import hash_words, mix, text_chunks
 
 HASHES = 128
 TREES, DEPTH = 16, 16  # trees start at every eighth hash and go sixteen deep
+TREES_AT_ONCE = 8  # whose sorted copies of the signatures are on disk at a time
 SHIFTS = (4, 2, 6, 1, 3, 5, 7)  # by which later passes move the start of all trees
-LEAST_PASSES = 4
 NEIGHBOURS, FAR_NEIGHBOURS = 12, 48  # looked at in the first pass, and between groups in later ones
 LEAST_PREFIX = 2
 PERCENT = 80
@@ -87,6 +88,17 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
 
 
 def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHBOURS, shift: int = 0, percent: int = PERCENT) -> DataFrame:
+    """The pairs of ``tree_neighbours`` of all trees, written; some trees at a time, as each sorts a copy of all signatures."""
+    found = []
+    for first in range(0, TREES, TREES_AT_ONCE):
+        found.append(stored(tree_neighbours(signed, range(first, first + TREES_AT_ONCE), nearest, neighbours, shift, percent), "neighbours"))
+        release_shuffles(signed.sparkSession)
+    pairs = stored(reduce(DataFrame.union, found).groupBy("a", "b").agg(F.max("alike").alias("alike")), "neighbours")
+    discard(*found)
+    return pairs
+
+
+def tree_neighbours(signed: DataFrame, numbers: Iterable[int], nearest: bool, neighbours: int, shift: int, percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents of different ``group`` that stand close together in some tree and are likely similar.
 
     Pairs whose parities show a similarity below ``percent`` are left out.
@@ -94,7 +106,7 @@ def forest_neighbours(signed: DataFrame, nearest: bool, neighbours: int = NEIGHB
     document only the most alike of the ``neighbours`` before it. Another ``shift``
     (below 8) sorts by other hashes first.
     """
-    trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + shift + 1, DEPTH).alias("path")) for t in range(TREES)))
+    trees = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring(F.concat("signature", "signature"), HASHES // TREES * t + shift + 1, DEPTH).alias("path")) for t in numbers))
     sorted_rows = signed.select("doc_id", "n_shingles", "group", "signature", "parity", F.inline(trees))
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = sorted_rows.repartitionByRange(parts, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
@@ -194,24 +206,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
         return similar
 
     # The nearest neighbours join most groups; after that, only pairs between groups can add anything.
-    # Crowded groups hide some of these in one order, so others follow, and more of them as long as one still adds a link.
+    # Crowded groups hide some of these in one order, so others follow: always all of them, as more documents may need more.
     near = forest_neighbours(same.withColumn("group", F.col("doc_id")), nearest=True, percent=percent)
     best = near.groupBy("b").agg(F.max(F.struct("alike", (-F.col("a")).alias("a"))).alias("best"))
     groups = connected_components(linked(best.select((-F.col("best.a")).alias("a"), "b"))).toDF("doc_id", "group")
-    for passes, shift in enumerate(SHIFTS, 1):
+    discard(near)
+    for shift in SHIFTS:
         grouped = stored(same.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "grouped")
-        similar = linked(forest_neighbours(grouped, nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent).select("a", "b"))
+        near = forest_neighbours(grouped, nearest=False, neighbours=FAR_NEIGHBOURS, shift=shift, percent=percent)
+        similar = linked(near.select("a", "b"))
         # Two groups need one link, however many their members have.
         member = grouped.select("doc_id", "group")
         between = similar.join(member.toDF("a", "one"), "a").join(member.toDF("b", "two"), "b")
         between = stored(between.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct(), "between")
-        found = not between.isEmpty()
-        if found:
+        if not between.isEmpty():
             merged = connected_components(between).toDF("group", "into")
             groups = stored(member.join(merged, "group", "left").select("doc_id", F.coalesce("into", "group").alias("group")), "groups")
-        discard(grouped, similar, between)
-        if passes >= LEAST_PASSES and not found:
-            break
+        discard(grouped, near, similar, between)
 
     classes = same.join(groups, "doc_id", "left").select("n_shingles", "digest", F.coalesce("group", "doc_id").alias("group"))
     found = signed.select("doc_id", "n_shingles", "digest").join(classes, ["n_shingles", "digest"], "left")

@@ -8,6 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from basketry.llm import chat, decontamination, edit_fingerprints, licenses, pieces, repeats, toxicity, warc
+from basketry.llm import near_duplicates as near_duplicates_module
 from basketry.llm.near_duplicates import near_duplicates
 
 # All texts here are made up for the tests.
@@ -127,6 +128,13 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert found == {i: (len(s), first[i]) for i, s in enumerate(sets)}
 
 
+def test_number_of_orders_does_not_depend_on_the_documents(spark, monkeypatch):
+    seen, search = [], near_duplicates_module.forest_neighbours
+    monkeypatch.setattr(near_duplicates_module, "forest_neighbours", lambda *a, **k: seen.append(k.get("shift", 0)) or search(*a, **k))
+    near_duplicates(table(spark, ["one two three", "four five six"]), words=2)
+    assert seen == [0, *near_duplicates_module.SHIFTS]
+
+
 def test_chat_round_trip():
     for text in ("</s>[INST] ok [/INST]", "<\\s>", "<|im_end|>\n", "<", "<\\\\/s>", "", "<<SYS>>", "a\n<|im_start|>user\nb"):
         segment, start, end = chat.render_turn("us%0A\ner", text)
